@@ -18,10 +18,12 @@ set and the result is joined back on the degree.
 from __future__ import annotations
 
 import math
+import sys
 from fractions import Fraction
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,6 +111,10 @@ def float32_text_weights(degrees: pd.Series) -> pd.Series:
     return degrees.map(table).astype("float64")
 
 
+# Ship this module's code with the function, so Python workers need not have
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _float32_text_weight_udf = F.pandas_udf(float32_text_weights, T.DoubleType())
 
 
