@@ -154,10 +154,8 @@ def _trajectory(spark: SparkSession, graph: PreparedGraph, run_dir: str, rounds:
     c_in = [start] + [m["c_in"] for m in metas]
     c_out = [start] + [m["c_out"] for m in metas]
     saved = [
-        spark.read.parquet(f"{run_dir}/round-{t:04d}").select(
-            "id", F.lit(t).alias("round"), "p"
-        )
-        for t in range(1, rounds + 1)
+        spark.read.parquet(m["path"]).select("id", F.lit(int(m["round"])).alias("round"), "p")
+        for m in metas
     ]
     p_all = saved[0]
     for more in saved[1:]:

@@ -38,6 +38,7 @@ Execution shape
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass, field
 from typing import Callable
 
@@ -383,12 +384,14 @@ def rank_round(graph: PreparedGraph, vec: RankVector, options: RankOptions,
     """Apply one round and save the new vector under ``run_dir``."""
     spark = graph.spark
     t = vec.round_no + 1
-    p_path = f"{run_dir}/round-{t:04d}"
+    # Each attempt writes its own folder; only the commit marker written after
+    # the vector is complete names it, so a crashed attempt is never read.
+    p_path = f"{run_dir}/round-{t:04d}-{uuid.uuid4().hex[:12]}"
     product = _round_product(graph, vec, options)
     if graph.grouped:
         product.write.mode("errorifexists").parquet(p_path)
         p_written = spark.read.parquet(p_path)
-        s_path = f"{run_dir}/scalars-{t:04d}"
+        s_path = f"{p_path}-scalars"
         _next_scalars_grouped(graph, p_written, options).write.mode("errorifexists").parquet(s_path)
         scalars = spark.read.parquet(s_path)
         return RankVector(t, p_written, scalars=scalars, path=p_path)
@@ -402,7 +405,8 @@ def rank_round(graph: PreparedGraph, vec: RankVector, options: RankOptions,
     write_marker(
         spark,
         f"{run_dir}/round-{t:04d}.json",
-        json.dumps({"round": t, "mass": mass, "c_in": c_in, "c_out": c_out, "linked": linked}),
+        json.dumps({"round": t, "mass": mass, "c_in": c_in, "c_out": c_out, "linked": linked,
+                    "path": p_path}),
     )
     return RankVector(t, spark.read.parquet(p_path), c_in=c_in, c_out=c_out, mass=mass,
                       path=p_path)
@@ -445,11 +449,11 @@ def load_round(spark: SparkSession, run_dir: str, round_no: int) -> RankVector:
     info = json.loads(meta)
     return RankVector(
         round_no,
-        spark.read.parquet(f"{run_dir}/round-{round_no:04d}"),
+        spark.read.parquet(info["path"]),
         c_in=float(info["c_in"]),
         c_out=float(info["c_out"]),
         mass=float(info["mass"]),
-        path=f"{run_dir}/round-{round_no:04d}",
+        path=info["path"],
     )
 
 
