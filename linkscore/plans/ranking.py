@@ -388,12 +388,14 @@ def rank_round(graph: PreparedGraph, vec: RankVector, options: RankOptions,
     # the vector is complete names it, so a crashed attempt is never read.
     p_path = f"{run_dir}/round-{t:04d}-{uuid.uuid4().hex[:12]}"
     product = _round_product(graph, vec, options)
+    schema = product.schema
     if graph.grouped:
         product.write.mode("errorifexists").parquet(p_path)
-        p_written = spark.read.parquet(p_path)
+        p_written = spark.read.schema(schema).parquet(p_path)
         s_path = f"{p_path}-scalars"
-        _next_scalars_grouped(graph, p_written, options).write.mode("errorifexists").parquet(s_path)
-        scalars = spark.read.parquet(s_path)
+        scalars_df = _next_scalars_grouped(graph, p_written, options)
+        scalars_df.write.mode("errorifexists").parquet(s_path)
+        scalars = spark.read.schema(scalars_df.schema).parquet(s_path)
         return RankVector(t, p_written, scalars=scalars, path=p_path)
     obs = Observation(f"round_{t}")
     observed = product.observe(obs, F.sum("p").alias("mass"), F.count("*").alias("linked"))
@@ -408,8 +410,8 @@ def rank_round(graph: PreparedGraph, vec: RankVector, options: RankOptions,
         json.dumps({"round": t, "mass": mass, "c_in": c_in, "c_out": c_out, "linked": linked,
                     "path": p_path}),
     )
-    return RankVector(t, spark.read.parquet(p_path), c_in=c_in, c_out=c_out, mass=mass,
-                      path=p_path)
+    return RankVector(t, spark.read.schema(schema).parquet(p_path), c_in=c_in, c_out=c_out,
+                      mass=mass, path=p_path)
 
 
 def iterate(
