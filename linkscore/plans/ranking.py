@@ -136,6 +136,7 @@ def prepare_graph(
     n: int | None = None,
     padding: DataFrame | None = None,
     min_hot_rows: int | None = None,
+    partitions: int | None = None,
 ) -> PreparedGraph:
     """Build the cached matrix and vertex table of an edge table.
 
@@ -145,14 +146,15 @@ def prepare_graph(
     that the matrix needs anyway.  ``n`` declares the vertex count of a
     single graph; more distinct ids than ``n`` raise :class:`CapacityError`
     before anything iterates.  ``padding`` lists extra isolated vertex ids
-    (used with a declared ``n``).
+    (used with a declared ``n``).  ``partitions`` overrides the partition
+    count chosen from the row count.
     """
     groups = tuple(groups)
     if precision not in PRECISIONS:
         raise ValueError(f"precision must be one of {PRECISIONS}")
     edges = edges.select(*groups, row_key, "src", "dst")
     raw_rows = edges.count()
-    partitions = partitions_for(spark, raw_rows)
+    partitions = partitions or partitions_for(spark, raw_rows)
     hot = find_hot_keys(spark, edges, [*groups, "src"], raw_rows, partitions,
                         min_rows=MIN_HOT_ROWS if min_hot_rows is None else min_hot_rows)
 

@@ -15,7 +15,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-ROWS_PER_PARTITION = 4_000_000
+# A partition of a cached edge table holds at most this many rows ...
+ROWS_PER_PARTITION = 2_000_000
+# ... and no fewer than this while the session default allows, because tiny
+# partitions cost more in task overhead than they gain in parallelism.
+MIN_ROWS_PER_PARTITION = 200_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -51,9 +55,15 @@ def default_partitions(spark: SparkSession) -> int:
 
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
-    """Partition count for a table of ``rows`` rows: the session default, or
-    more when the partitions would otherwise exceed ``ROWS_PER_PARTITION``."""
-    return max(default_partitions(spark), math.ceil(rows / ROWS_PER_PARTITION), 1)
+    """Partition count for a table of ``rows`` rows.
+
+    Enough partitions that none exceeds ``ROWS_PER_PARTITION`` rows; below
+    that, up to the session's shuffle partitions while each keeps at least
+    ``MIN_ROWS_PER_PARTITION`` rows.
+    """
+    needed = math.ceil(rows / ROWS_PER_PARTITION)
+    useful = min(default_partitions(spark), math.ceil(rows / MIN_ROWS_PER_PARTITION))
+    return max(needed, useful, 1)
 
 
 def local_path(path: str) -> str:

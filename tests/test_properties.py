@@ -33,8 +33,8 @@ def test_teleport_rules_agree_when_all_vertices_are_linked(spark):
 
 def test_salted_hub_gives_the_same_ranks(spark):
     edges = tables.edges(spark, tables_dir("sf0.001"))
-    plain = prepare_graph(spark, edges, dedupe=False)
-    salted = prepare_graph(spark, edges, dedupe=False, min_hot_rows=50)
+    plain = prepare_graph(spark, edges, dedupe=False, partitions=8)
+    salted = prepare_graph(spark, edges, dedupe=False, min_hot_rows=50, partitions=8)
     try:
         assert plain.hot.empty and not salted.hot.empty
         a = {r["id"]: r["rank"] for r in rank_prepared(plain, RankOptions(rounds=5)).collect()}
