@@ -106,6 +106,7 @@ class PreparedGraph:
     sizes: DataFrame | None = None  # groups..., n   (grouped graphs)
     group_count: int = 0
     precision: str = "float32"
+    keys: tuple[str, ...] = ()  # partitioning and join keys of the matrix
     _cached: list[DataFrame] = field(default_factory=list)
 
     @property
@@ -158,10 +159,13 @@ def prepare_graph(
     hot = find_hot_keys(spark, edges, [*groups, "src"], raw_rows, partitions,
                         min_rows=MIN_HOT_ROWS if min_hot_rows is None else min_hot_rows)
 
+    # Without hot keys the salt is a constant, which the optimizer would fold
+    # out of partitioning and join keys; key by the source alone then.
+    keys = (*groups, "src") if hot.empty else (*groups, "src", SALT)
     salted = salt_rows(edges, hot, row_key=[*groups, row_key, "src"])
-    salted = salted.repartition(partitions, *groups, "src", SALT)
+    salted = salted.repartition(partitions, *keys)
     if dedupe:
-        salted = salted.dropDuplicates([*groups, "src", SALT, row_key])
+        salted = salted.dropDuplicates([*keys, row_key])
     salted = salted.persist(StorageLevel.MEMORY_AND_DISK)
 
     ends = F.explode(
@@ -203,8 +207,11 @@ def prepare_graph(
     weights = sources.join(F.broadcast(degree_weights(sources, "out_degree", precision)),
                            "out_degree")
     weights = replicate_rows(weights.select(*groups, "src", "weight"), hot)
+    if hot.empty:
+        weights = weights.drop(SALT)
+    weights = weights.repartition(partitions, *keys)
     matrix = (
-        salted.join(weights.hint("shuffle_hash"), [*groups, "src", SALT], "inner")
+        salted.join(weights.hint("shuffle_hash"), list(keys), "inner")
         .select(*groups, "src", SALT, "dst", "weight", row_key)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
@@ -225,6 +232,7 @@ def prepare_graph(
         sizes=sizes,
         group_count=group_count,
         precision=precision,
+        keys=tuple(keys),
         _cached=cached,
     )
 
@@ -324,8 +332,13 @@ def _round_product(graph: PreparedGraph, vec: RankVector, options: RankOptions)
     if vec.p is None:
         joined = matrix.withColumn("p", F.lit(None).cast("double"))
     else:
+        # Partition the vector exactly as the matrix is, so the planner keeps
+        # the cached matrix in place even when it has few partitions.
         shipped = replicate_rows(vec.p.withColumnRenamed("id", "src"), graph.hot)
-        joined = matrix.join(shipped.hint("shuffle_hash"), [*g, "src", SALT], "left")
+        if graph.hot.empty:
+            shipped = shipped.drop(SALT)
+        shipped = shipped.repartition(graph.partitions, *graph.keys)
+        joined = matrix.join(shipped.hint("shuffle_hash"), list(graph.keys), "left")
     if graph.grouped:
         joined = joined.join(_maybe_broadcast(graph, vec.scalars.select(*g, "c_in", "c_out")),
                              g, "left")

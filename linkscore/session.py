@@ -59,11 +59,13 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
 
     Enough partitions that none exceeds ``ROWS_PER_PARTITION`` rows; below
     that, up to the session's shuffle partitions while each keeps at least
-    ``MIN_ROWS_PER_PARTITION`` rows.
+    ``MIN_ROWS_PER_PARTITION`` rows; never fewer than two.
     """
     needed = math.ceil(rows / ROWS_PER_PARTITION)
     useful = min(default_partitions(spark), math.ceil(rows / MIN_ROWS_PER_PARTITION))
-    return max(needed, useful, 1)
+    # One partition would be planned as a single-partition layout, which joins
+    # re-shuffle instead of reusing; two keep a hash layout they can reuse.
+    return max(needed, useful, 2)
 
 
 def local_path(path: str) -> str:
