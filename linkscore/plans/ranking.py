@@ -407,10 +407,9 @@ def rank_round(graph: PreparedGraph, vec: RankVector, options: RankOptions,
     if graph.grouped:
         product.write.mode("errorifexists").parquet(p_path)
         p_written = spark.read.schema(schema).parquet(p_path)
-        s_path = f"{p_path}-scalars"
-        scalars_df = _next_scalars_grouped(graph, p_written, options)
-        scalars_df.write.mode("errorifexists").parquet(s_path)
-        scalars = spark.read.schema(scalars_df.schema).parquet(s_path)
+        # The per-graph mass and scalars stay a lazy aggregate over the saved
+        # vector; the next round's job computes them alongside its own work.
+        scalars = _next_scalars_grouped(graph, p_written, options)
         return RankVector(t, p_written, scalars=scalars, path=p_path)
     obs = Observation(f"round_{t}")
     observed = product.observe(obs, F.sum("p").alias("mass"), F.count("*").alias("linked"))
