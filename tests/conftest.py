@@ -31,13 +31,3 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     return DATA
-
-
-def edges_df(spark, pairs, with_seq=True):
-    """A small edge table in the given order."""
-    rows = [(i, s, d) for i, (s, d) in enumerate(pairs)]
-    return spark.createDataFrame(rows, "seq long, src long, dst long")
-
-
-def ranks_by_id(df):
-    return {r["id"]: r["rank"] for r in df.collect()}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import model
 from compare import tables_dir
-from conftest import edges_df
+from graphs import edges_df
 from linkscore.operators.degrees import vertex_degrees
 from linkscore.plans import jobs, queries
 from linkscore.sources import tables

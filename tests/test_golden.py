@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import edges_df, ranks_by_id
+from graphs import edges_df, ranks_by_id
 from linkscore.plans.jobs import link_rank_padded
 from linkscore.plans.ranking import CapacityError, RankOptions, link_rank
 

@@ -5,7 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 import model
-from conftest import edges_df, ranks_by_id
+from graphs import edges_df, ranks_by_id
 from linkscore.plans.ranking import RankOptions, link_rank
 
 ids = st.sampled_from([-5, 0, 1, 2, 3, 7, 40, 2 ** 40])

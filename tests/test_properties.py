@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import tables_dir
-from conftest import edges_df, ranks_by_id
+from graphs import edges_df, ranks_by_id
 from linkscore.plans.ranking import RankOptions, link_rank, prepare_graph, rank_prepared
 from linkscore.sources import tables
 
