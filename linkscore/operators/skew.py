@@ -53,11 +53,16 @@ def find_hot_keys(spark: SparkSession, df: DataFrame, keys: list[str], rows: int
     The result holds at most ``rows / threshold`` keys, so it is collected to
     the driver and rebuilt as a small local table that joins can broadcast.
     """
+    return hot_keys_from_counts(spark, df.groupBy(*keys).count(), keys, rows, partitions, min_rows)
+
+
+def hot_keys_from_counts(spark: SparkSession, counts: DataFrame, keys: list[str], rows: int,
+                         partitions: int, min_rows: int = MIN_HOT_ROWS) -> HotKeys:
+    """Like :func:`find_hot_keys`, from a table of ``(keys..., count)``."""
     threshold = hot_threshold(rows, partitions, min_rows)
-    counts = df.groupBy(*keys).count().where(F.col("count") > F.lit(threshold))
-    hot_rows = counts.collect()
+    hot_rows = counts.where(F.col("count") > F.lit(threshold)).collect()
     schema = T.StructType(
-        [T.StructField(k, df.schema[k].dataType, True) for k in keys]
+        [T.StructField(k, counts.schema[k].dataType, True) for k in keys]
         + [T.StructField(FANOUT, T.IntegerType(), False)]
     )
     data = [
@@ -114,6 +119,7 @@ __all__ = [
     "HotKeys",
     "hot_threshold",
     "find_hot_keys",
+    "hot_keys_from_counts",
     "salt_rows",
     "replicate_rows",
 ]

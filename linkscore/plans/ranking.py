@@ -52,7 +52,7 @@ from linkscore.operators.skew import (
     MIN_HOT_ROWS,
     SALT,
     HotKeys,
-    find_hot_keys,
+    hot_keys_from_counts,
     replicate_rows,
     salt_rows,
 )
@@ -154,10 +154,13 @@ def prepare_graph(
     if precision not in PRECISIONS:
         raise ValueError(f"precision must be one of {PRECISIONS}")
     edges = edges.select(*groups, row_key, "src", "dst")
-    raw_rows = edges.count()
+    # One pass over the edges gives both the row count and the hot sources.
+    src_counts = edges.groupBy(*groups, "src").count().persist(StorageLevel.MEMORY_AND_DISK)
+    raw_rows = int(src_counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0])
     partitions = partitions or partitions_for(spark, raw_rows)
-    hot = find_hot_keys(spark, edges, [*groups, "src"], raw_rows, partitions,
-                        min_rows=MIN_HOT_ROWS if min_hot_rows is None else min_hot_rows)
+    hot = hot_keys_from_counts(spark, src_counts, [*groups, "src"], raw_rows, partitions,
+                               min_rows=MIN_HOT_ROWS if min_hot_rows is None else min_hot_rows)
+    src_counts.unpersist()
 
     # Without hot keys the salt is a constant, which the optimizer would fold
     # out of partitioning and join keys; key by the source alone then.
