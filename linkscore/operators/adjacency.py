@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkscore.operators.skew import salted_join
+
 
 def _expand_sorted(pairs: str) -> F.Column:
     """Sorted list of structs with a ``copies`` field to a flat list."""
@@ -60,7 +62,7 @@ def rank_scatter(edges: DataFrame, ranks: DataFrame) -> DataFrame:
     Edges whose source has no rank give no row.
     """
     r = ranks.select(F.col("id").alias("src"), "rank")
-    return edges.join(r, "src", "inner").select("seq", "src", "dst", "rank")
+    return salted_join(edges.sparkSession, edges, r, "src", "inner").select("seq", "src", "dst", "rank")
 
 
 def rank_attach_links(ranks: DataFrame, vertex_ids: DataFrame, links: DataFrame) -> DataFrame:

@@ -12,19 +12,20 @@ from pyspark.sql import functions as F
 
 from linkscore.functions.weights import degree_weights
 from linkscore.operators.degrees import out_degree
+from linkscore.operators.skew import salted_join
 
 
 def transition_matrix(edges: DataFrame, precision: str = "float32") -> DataFrame:
     """``(seq, src, dst, weight)`` with ``weight = 1 / out_degree(src)``.
 
     The weight rule is evaluated once per distinct degree and broadcast
-    (at most ``sqrt(2 * edges)`` rows); the degree join is a shuffle join on
-    ``src`` whose hot partitions adaptive execution splits.
+    (at most ``sqrt(2 * edges)`` rows); the join back to the edges on ``src``
+    splits hot sources (:func:`linkscore.operators.skew.salted_join`).
     """
     degrees = out_degree(edges)
     table = degree_weights(degrees, "out_degree", precision)
     weights = degrees.join(F.broadcast(table), "out_degree").select("src", "weight")
-    return edges.join(weights, "src").select("seq", "src", "dst", "weight")
+    return salted_join(edges.sparkSession, edges, weights, "src").select("seq", "src", "dst", "weight")
 
 
 def sparse_matvec(matrix: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def sparse_matvec(matrix: DataFrame, ranks: DataFrame) -> DataFrame:
     """
     r = ranks.select(F.col("id").alias("src"), F.col("rank").alias("r"))
     return (
-        matrix.join(r, "src", "left")
+        salted_join(matrix.sparkSession, matrix, r, "src", "left")
         .groupBy(F.col("dst").alias("id"))
         .agg(F.sum(F.coalesce(F.col("r"), F.lit(0.0)) * F.col("weight")).alias("rank"))
     )

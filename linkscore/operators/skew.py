@@ -112,7 +112,38 @@ def replicate_rows(df: DataFrame, hot: HotKeys, key_map: dict[str, str] | None =
     return joined.withColumn(SALT, F.explode(salts)).drop(FANOUT)
 
 
+def salted_join(spark: SparkSession, big: DataFrame, small: DataFrame, key: str,
+                how: str = "inner", small_key: str | None = None,
+                min_rows: int = MIN_HOT_ROWS, partitions: int | None = None) -> DataFrame:
+    """Equi-join ``big`` to ``small`` on one key, splitting hot keys of ``big``.
+
+    ``small`` must hold at most one row per key (a vertex table).  Rows of a
+    hot key of ``big`` are spread over salt buckets by a hash of the whole
+    row, and the key's row of ``small`` is repeated once per bucket, so every
+    big row still meets exactly its one partner: the result is the plain join
+    whatever bucket a row lands in.  ``how`` is ``"inner"`` or ``"left"``.
+    """
+    from linkscore.session import default_partitions
+
+    small_key = small_key or key
+    if small_key != key:
+        small = small.withColumnRenamed(small_key, key)
+    counts = big.groupBy(key).count().persist()
+    try:
+        rows = int(counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0])
+        hot = hot_keys_from_counts(spark, counts, [key], rows,
+                                   partitions or default_partitions(spark), min_rows)
+    finally:
+        counts.unpersist()
+    if hot.empty:
+        return big.join(small, key, how)
+    salted = salt_rows(big, hot, row_key=list(big.columns))
+    spread = replicate_rows(small, hot)
+    return salted.join(spread, [key, SALT], how).drop(SALT)
+
+
 __all__ = [
+    "salted_join",
     "MIN_HOT_ROWS",
     "SALT",
     "FANOUT",
