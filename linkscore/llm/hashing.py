@@ -16,6 +16,10 @@ BYTE_VALUES = np.arange(1, 257, dtype=np.uint64)
 BYTE_VALUES[[9, 10, 11, 12, 13, 32]] = 0
 BYTE_VALUES[65:91] = BYTE_VALUES[97:123]
 
+# The same, but ASCII punctuation ends a word too.
+LETTER_VALUES = BYTE_VALUES.copy()
+LETTER_VALUES[[i for i in range(128) if not chr(i).isalnum()]] = 0
+
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit value."""
@@ -24,9 +28,9 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
+def word_hashes(text: str | None, byte_values: np.ndarray = BYTE_VALUES) -> np.ndarray:
     """One hash for each word between ASCII blanks, A-Z lower-cased; none for null."""
-    values = BYTE_VALUES[np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)]
+    values = byte_values[np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)]
     inside = values > 0
     starts = np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1])))
     if not len(starts):
