@@ -35,7 +35,7 @@ SLOTS = re.compile(
     r"[$€£0-9A-Z](?:"
     r"(?<=[A-Z])(?<=[^\s.!?:]\s.)[^\s.,;:!?]*"
     r"|(?<![A-Z])(?<!\S.)\S*?(?P<end>(?=[.,;:!?]?(?:\s|$)))"
-    r"(?P<unit>\s(?:" + "|".join(UNITS) + r")(?![^\s.,;:!?]))?)")
+    r"(?P<unit>[ \t-\r](?:" + "|".join(UNITS) + r")(?![^\s.,;:!?]))?)")
 
 
 def template(text: str | None) -> str:
@@ -48,37 +48,56 @@ def template(text: str | None) -> str:
     return SLOTS.sub(placeholder, text or "")
 
 
+def ascii_words(text: str) -> list[str]:
+    return [word for word in text.translate({9: 32, 10: 32, 11: 32, 12: 32, 13: 32}).split(" ") if word]
+
+
+def slot_values(text: str, shape: str, windows: int) -> list[str | None]:
+    """For each window the words that its placeholders stand for, one per line; null without placeholders."""
+    values: list[str | None] = [None] * windows
+    if shape != text:
+        for at, (word, form) in enumerate(zip(ascii_words(text), ascii_words(shape))):
+            if word != form:
+                for window in range(max(0, at - WINDOW + 1), min(at + 1, windows)):
+                    values[window] = word.strip(".,;:!?") + ("" if values[window] is None else "\n" + values[window])
+    return values
+
+
 def template_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        windows = [window_hashes(word_hashes(template(text)), WINDOW).astype("int64") for text in batch["text"]]
-        yield pd.DataFrame({"id": batch["id"].astype("Int64"), "windows": windows})
+        texts = batch["text"].to_list()
+        shapes = [template(text) for text in texts]
+        windows = [window_hashes(word_hashes(shape), WINDOW).astype("int64") for shape in shapes]
+        yield pd.DataFrame({"id": batch["id"].astype("Int64"), "windows": windows,
+                            "slots": [slot_values(*row) for row in zip(texts, shapes, map(len, windows))]})
 
 
-def windows_of(table: DataFrame, id_name: str) -> DataFrame:
-    found = table.select(F.col(id_name).alias("id"), "text").mapInPandas(template_windows, "id long, windows array<long>")
-    return found.select(F.col("id").alias(id_name), F.posexplode("windows").alias(f"{id_name}_at", "window"))
+def windows_of(table: DataFrame, name: str) -> DataFrame:
+    """One row per template window: ``window``, and ``<name>_id``, ``<name>_at`` and ``<name>_slots``."""
+    found = table.select(F.col(f"{name}_id").alias("id"), "text").mapInPandas(
+        template_windows, "id long, windows array<long>, slots array<string>")
+    return found.select("id", F.posexplode(F.arrays_zip("windows", "slots")).alias("at", "w")).select(
+        F.col("id").alias(f"{name}_id"), F.col("at").alias(f"{name}_at"),
+        F.col("w.windows").alias("window"), F.col("w.slots").alias(f"{name}_slots"))
 
 
-def consistent_windows(text: str, item: str, matches: list) -> int:
-    """How many of the item's windows lie in places of ``text`` where the slots agree."""
-    ours, theirs, shape = text.split(), item.split(), template(item).split()
-    places: dict[int, set[int]] = {}
+def agreeing_windows(matches: list) -> int:
+    """How many of an item's windows lie in places of a document where the slots agree."""
+    places: dict[int, list] = {}
     for match in matches:
-        places.setdefault(match["at"] - match["item_at"], set()).add(match["item_at"])
+        places.setdefault(match["doc_at"] - match["item_at"], []).append(match)
     agreed: set[int] = set()
-    for shift, starts in places.items():
-        words = {at + k for at in starts for k in range(WINDOW) if at + k < len(shape)}
-        slots = {(theirs[at].strip(".,;:!?"), ours[at + shift].strip(".,;:!?"))
-                 for at in words if at + shift < len(ours) and theirs[at] != shape[at]}
-        if len({a for a, _ in slots}) == len({b for _, b in slots}) == len(slots):
-            agreed |= starts
+    for found in places.values():
+        slots = {pair for match in found if match["item_slots"] and match["doc_slots"]
+                 for pair in zip(match["item_slots"].split("\n"), match["doc_slots"].split("\n"))}
+        if len({item for item, _ in slots}) == len({value for _, value in slots}) == len(slots):
+            agreed |= {match["item_at"] for match in found}
     return len(agreed)
 
 
 def check_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        counts = [consistent_windows(*row) for row in zip(batch["text"], batch["item_text"], batch["matches"])]
-        yield batch[["doc_id", "item_id", "item_windows"]].assign(agreed=counts)
+        yield batch[["doc_id", "item_id", "item_windows"]].assign(agreed=[agreeing_windows(m) for m in batch["matches"]])
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -92,28 +111,26 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     benchmark = benchmark.select("item_id", "text").where("item_id is not null and text is not null")
     path = scratch_path(spark, "benchmark-windows")
-    windows_of(benchmark.dropDuplicates(["item_id"]), "item_id").write.parquet(path)
+    windows_of(benchmark.dropDuplicates(["item_id"]), "item").write.parquet(path)
     items = spark.read.parquet(path)
     small = items.count() <= BROADCAST_WINDOWS
-    found = (windows_of(docs, "doc_id").join(F.broadcast(items) if small else items, "window")
+    match = F.struct("doc_at", "item_at", "doc_slots", "item_slots")
+    found = (windows_of(docs, "doc").join(F.broadcast(items) if small else items, "window")
              .groupBy("doc_id", "item_id")
-             .agg(F.countDistinct("item_id_at").alias("n"),
-                  F.collect_set(F.struct(F.col("doc_id_at").alias("at"), F.col("item_id_at").alias("item_at"))).alias("matches")))
+             .agg(F.countDistinct("item_at").alias("n"), F.collect_set(match).alias("matches")))
     sizes = items.groupBy("item_id").agg(F.count("*").alias("item_windows"))
-    path = scratch_path(spark, "template-matches")
-    found.join(sizes, "item_id").where(F.col("n") >= CONTAINED * F.col("item_windows")).write.parquet(path)
-    likely = spark.read.parquet(path)
-    texts = benchmark.dropDuplicates(["item_id"]).withColumnRenamed("text", "item_text")
-    checked = (likely.join(docs.dropDuplicates(["doc_id", "text"]), "doc_id").join(texts, "item_id")
-               .select("doc_id", "text", "item_id", "item_text", "item_windows", "matches")
-               .mapInPandas(check_slots, "doc_id long, item_id long, item_windows long, agreed long"))
-    return (checked.where(F.col("agreed") >= CONTAINED * F.col("item_windows"))
-            .groupBy("doc_id", "item_id").agg(F.max(F.col("agreed") / F.col("item_windows")).alias("contained")))
+    enough = lambda count: F.col(count) >= CONTAINED * F.col("item_windows")
+    return (found.join(sizes, "item_id").where(enough("n")).drop("n")
+            .select("doc_id", "item_id", "item_windows", "matches")
+            .mapInPandas(check_slots, "doc_id long, item_id long, item_windows long, agreed long")
+            .where(enough("agreed"))
+            .select("doc_id", "item_id", (F.col("agreed") / F.col("item_windows")).alias("contained")))
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item, columns unchanged."""
-    return docs.join(benchmark_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    leaking = benchmark_leaks(docs, benchmark).select("doc_id").distinct()
+    return docs.join(leaking.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

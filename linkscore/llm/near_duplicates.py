@@ -116,7 +116,8 @@ def confirmed_links(docs: DataFrame, representatives: DataFrame) -> DataFrame:
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
     members = stored(members.join(shared, "bucket"), "buckets")
 
-    texts = docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    # Candidates grow with the corpus, so texts meet them by shuffle at every size.
+    texts = docs.join(members.select(F.col("id").alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi")
     sets = stored(texts.select("doc_id", "text").mapInPandas(full_sets, "id long, found array<long>")
                   .dropDuplicates(["id"]), "shingles")
     own = (sets.select("id", F.explode("found").alias("shingle"))
@@ -182,7 +183,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, columns unchanged."""
     dropped = near_duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,7 +101,7 @@ def drop_repeated_spans(docs: DataFrame) -> DataFrame:
                 .where("n > 1").select("run", "first"))
     later = (runs.join(repeated, "run").where(F.struct("doc_id", "row_key", "at") != F.col("first"))
              .groupBy("row_key").agg(F.collect_set("at").alias("repeated")))
-    return docs.join(later, "row_key", "left").select("doc_id", "text", "repeated").mapInPandas(
+    return docs.join(later.hint("merge"), "row_key", "left").select("doc_id", "text", "repeated").mapInPandas(
         cut, "doc_id long, text string, removed_words long")
 
 
