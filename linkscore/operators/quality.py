@@ -26,11 +26,13 @@ def late_deliveries(spark: SparkSession, deliveries: DataFrame) -> DataFrame:
 
     ``deliveries`` holds one row per ``seq``.
     """
-    marked = prior_max(spark, deliveries, "seq", "seen_at", out="prior_seen")
-    late = marked.where(F.col("seen_at").isNotNull() & (F.col("seen_at") < F.col("prior_seen")))
+    # Microseconds, because a Python datetime cannot tell a repeated hour's two passes apart.
+    timed = deliveries.withColumn("seen_us", _micros(F.col("seen_at")))
+    marked = prior_max(spark, timed, "seq", "seen_us", out="prior_seen")
+    late = marked.where(F.col("seen_us") < F.col("prior_seen"))
     return late.select(
         "seq", "src", "dst", "seen_at",
-        (_micros(F.col("prior_seen")) - _micros(F.col("seen_at"))).alias("lag_us"),
+        (F.col("prior_seen") - F.col("seen_us")).alias("lag_us"),
     )
 
 

@@ -71,8 +71,8 @@ def rank_each_file(spark: SparkSession, lines: DataFrame, out_dir: str,
     )
     ranks = rank_groups(spark, edges, ("file",), options, row_key="line_id")
     ranks.write.mode(mode).partitionBy("file").parquet(f"{out_dir}/ranks")
-    stored = spark.read.parquet(f"{out_dir}/ranks")
-    return stored.select(F.col("file").cast("string"), "id", "rank")
+    # A given schema keeps file names like 0017 as text, and reads no files as no rows.
+    return spark.read.schema("id long, rank double, file string").parquet(f"{out_dir}/ranks").select("file", "id", "rank")
 
 
 def rank_file(spark: SparkSession, in_path: str, out_path: str,

@@ -256,7 +256,8 @@ def link_rank_tolerance(spark: SparkSession, edges: DataFrame, tolerance: float
                         start: DataFrame | None = None) -> DataFrame:
     """Iterate the round until the vector stops changing: ``(id, rank, rounds)``.
 
-    ``start`` optionally warm-starts from a vector ``(id, rank)``.
+    ``start`` optionally warm-starts from a vector ``(id, rank)``.  Raises
+    ``RuntimeError`` when ``max_rounds`` rounds are not enough.
     """
     graph = prepare_graph(spark, _endpoints_present(edges), dedupe=False,
                           precision=options.precision)
@@ -266,6 +267,8 @@ def link_rank_tolerance(spark: SparkSession, edges: DataFrame, tolerance: float
         first = vector_start(graph, start) if start is not None else None
         vec = iterate(graph, options, start=first, until=converged(tolerance, options.beta),
                       max_rounds=max_rounds)
+        if vec.round_no >= max_rounds:
+            raise RuntimeError(f"the ranks still change by more than {tolerance} after {max_rounds} rounds")
         ranks = vector_ranks(graph, vec).withColumn("rounds", F.lit(vec.round_no).cast("int"))
         return materialise(spark, ranks, "tolerance")
     finally:

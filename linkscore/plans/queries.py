@@ -13,7 +13,7 @@ endpoints present, one per distinct ``seq``; ranks use 20 rounds, damping
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkscore.operators import adjacency, degrees, matrix, quality, ranks, vertices
@@ -148,7 +148,9 @@ def top_ranked(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` highest-ranked vertices with their degrees."""
     edges = _edges(spark, tables_dir)
     r = jobs.link_rank_edges(spark, edges)
-    top = jobs.top_k_per_group(r.withColumn("_all", F.lit(0)), ["_all"], k)
+    order = [F.col("rank").desc(), F.col("id").asc()]
+    # A sort with a limit keeps k rows per task; only those are numbered.
+    top = r.orderBy(*order).limit(k).withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return top.join(degrees.vertex_degrees(edges), "id").select(
         "position", "id", "rank", "out_degree", "in_degree"
     )
@@ -266,7 +268,7 @@ def rank_attach_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rank_init(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uniform start vector over all vertices."""
-    ids = _vertex_ids(_edges(spark, tables_dir))
+    ids = _vertex_ids(tables.edge_rows(spark, tables_dir))
     return ranks.rank_init(ids, ids.count())
 
 
@@ -277,13 +279,13 @@ def rank_mass(spark: SparkSession, tables_dir: str, round_no: int = SAVED_ROUND)
 
 def rank_fill_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cut-short round 8 completed with zeros for every vertex."""
-    edges = _edges(spark, tables_dir)
+    edges = tables.edge_rows(spark, tables_dir)
     return ranks.rank_fill_missing(_saved(spark, tables_dir, PARTIAL_ROUND), _vertex_ids(edges))
 
 
 def leak_redistribute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spread the mass missing from the round-7 vector evenly over all vertices."""
-    edges = _edges(spark, tables_dir)
+    edges = tables.edge_rows(spark, tables_dir)
     ids = _vertex_ids(edges)
     filled = materialise(spark, ranks.rank_fill_missing(_saved(spark, tables_dir), ids), "filled")
     return ranks.leak_redistribute(filled, filled.count())
@@ -309,25 +311,25 @@ def rank_round_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vertex_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vertex with its first appearance and in-range flag."""
-    edges = _edges(spark, tables_dir)
+    edges = tables.edge_rows(spark, tables_dir)
     return vertices.vertex_set(edges, _count_ids(edges))
 
 
 def capacity_check(spark: SparkSession, tables_dir: str,
                    capacity: int = DEFAULT_CAPACITY) -> DataFrame:
     """Whether the distinct ids fit the declared capacity."""
-    return vertices.capacity_check(_vertex_ids(_edges(spark, tables_dir)), capacity)
+    return vertices.capacity_check(_vertex_ids(tables.edge_rows(spark, tables_dir)), capacity)
 
 
 def free_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values of ``[0, N)`` that no vertex uses."""
-    ids = _vertex_ids(_edges(spark, tables_dir))
+    ids = _vertex_ids(tables.edge_rows(spark, tables_dir))
     return vertices.free_slots(spark, ids, ids.count())
 
 
 def vertex_slot_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moved ids paired with the lowest free slots in first-appearance order."""
-    edges = _edges(spark, tables_dir)
+    edges = tables.edge_rows(spark, tables_dir)
     return vertices.vertex_slot_map(spark, vertices.vertex_set(edges, _count_ids(edges)),
                                     _count_ids(edges))
 
@@ -401,7 +403,7 @@ def degree_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vertex_count_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return degrees.vertex_count_estimate(tables.edges(spark, tables_dir))
+    return degrees.vertex_count_estimate(tables.edge_rows(spark, tables_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -433,7 +435,7 @@ def resume_point(spark: SparkSession, tables_dir: str) -> DataFrame:
 def saved_rounds_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     saves = tables.read_table(spark, tables_dir, "rank_saves").select("round", "id", "rank")
     return jobs.saved_rounds_check(
-        saves, tables.run_rounds(spark, tables_dir), _vertex_ids(_edges(spark, tables_dir))
+        saves, tables.run_rounds(spark, tables_dir), _vertex_ids(tables.edge_rows(spark, tables_dir))
     )
 
 

@@ -27,16 +27,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkscore.functions.lines import is_comment, is_edge_line, line_kind, parse_dst, parse_src
+from linkscore.session import scratch_path
 
 
 class MalformedInputError(ValueError):
-    """Edge-list input holds lines that are neither comments nor edges."""
+    """Edge-list input holds lines that are neither comments nor edges.
 
-    def __init__(self, lines: list[tuple]):
-        self.lines = lines
-        shown = "; ".join(f"{f}:{n}: {v!r}" for f, n, v in lines[:20])
-        more = "" if len(lines) <= 20 else f" (and {len(lines) - 20} more)"
-        super().__init__(f"{len(lines)} malformed edge-list line(s): {shown}{more}")
+    ``path`` is a Parquet table ``(file, line_no, value)`` of all of them,
+    ``count`` their number and ``lines`` the first few.
+    """
+
+    def __init__(self, path: str, count: int, lines: list[tuple]):
+        self.path, self.count, self.lines = path, count, lines
+        shown = "; ".join(f"{f}:{n}: {v!r}" for f, n, v in lines)
+        super().__init__(f"{count} malformed edge-list line(s), all listed in {path}; the first: {shown}")
 
 
 def read_edge_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -113,15 +117,20 @@ def line_shape_report(lines: DataFrame) -> DataFrame:
     ).withColumn("accepted", F.col("malformed") == 0)
 
 
-def require_valid(lines: DataFrame, limit: int = 1000) -> None:
+def require_valid(lines: DataFrame, shown: int = 20) -> None:
     """Raise :class:`MalformedInputError` if any line is malformed.
 
-    Lists up to ``limit`` of them (the error reports the total too).
+    All malformed lines are written to a table in the session's checkpoint
+    folder; the error names it, their exact count and the first ``shown``.
     """
     bad = malformed_lines(lines).select("file", "line_no", "value")
-    found = bad.orderBy("file", "line_no").limit(limit).collect()
-    if found:
-        raise MalformedInputError([tuple(r) for r in found])
+    path = scratch_path(lines.sparkSession, "malformed")
+    bad.write.parquet(path)
+    found = lines.sparkSession.read.schema(bad.schema).parquet(path)
+    count = found.count()
+    if count:
+        first = found.orderBy("file", "line_no").limit(shown).collect()
+        raise MalformedInputError(path, count, [tuple(r) for r in first])
 
 
 def ingest_edge_text(lines: DataFrame, edges_path: str, quarantine_path: str,
