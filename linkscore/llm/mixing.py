@@ -32,6 +32,8 @@ def mixture_exponent(shares: DataFrame, budget_share: float, target_entropy: flo
     fraction of the entropy of equal weights.
     """
     low, high = 0.0, 1.0
+    if shares.isEmpty():
+        return high
     for _ in range(PASSES):
         cuts = [low + (high - low) * i / SECTIONS for i in range(SECTIONS + 1)]
         sums = [F.struct(F.sum(F.pow("p", F.lit(t))).alias("z"),
@@ -64,7 +66,8 @@ def mix(docs: DataFrame, budget_share: float = 1.0, target_entropy: float = 0.9,
     within half a block.  Reading by ``epoch``, then ``place``, gives blocks of
     all sources in random order.  A document appears once for each epoch that
     takes its block.  Documents without a source form a source of their own;
-    those without an id share a block; those without words carry no tokens and
+    those without an id share a block, columns of ``docs`` named like the added
+    ones give way; those without words carry no tokens and
     go where their block goes.
     """
     spark = docs.sparkSession
@@ -96,12 +99,14 @@ def mix(docs: DataFrame, budget_share: float = 1.0, target_entropy: float = 0.9,
     copies = F.col("whole") + F.when(upto - F.col("size") / 2 < F.col("rest"), 1).otherwise(0)
     taken = by_block.withColumn("copies", copies).where("copies > 0").select("mix_source", "block", "copies")
 
-    numbered = (docs.withColumn("mix_source", source).join(plan.select("mix_source", "blocks"), "mix_source")
-                .withColumn("block", block_of(F.col("blocks"), seed)).drop("blocks"))
+    kept = [name for name in docs.columns if name not in ("epoch", "block", "place")]
+    own = docs.select(F.struct(*kept).alias("row"), "doc_id", source.alias("mix_source"))
+    numbered = (own.join(plan.select("mix_source", "blocks"), "mix_source")
+                .withColumn("block", block_of(F.col("blocks"), seed)))
     return (numbered.join(taken, ["mix_source", "block"])
             .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)))
             .withColumn("place", F.xxhash64("mix_source", "block", "epoch", F.lit(seed)))
-            .select(*docs.columns, "epoch", "block", "place"))
+            .select("row.*", "epoch", "block", "place"))
 
 
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
