@@ -99,14 +99,16 @@ def mix(docs: DataFrame, budget_share: float = 1.0, target_entropy: float = 0.9,
     copies = F.col("whole") + F.when(upto - F.col("size") / 2 < F.col("rest"), 1).otherwise(0)
     taken = by_block.withColumn("copies", copies).where("copies > 0").select("mix_source", "block", "copies")
 
+    # Plain columns, not a struct, so that a scan reads only those in use.
     kept = [name for name in docs.columns if name not in ("epoch", "block", "place")]
-    own = docs.select(F.struct(*kept).alias("row"), "doc_id", source.alias("mix_source"))
-    numbered = (own.join(plan.select("mix_source", "blocks"), "mix_source")
-                .withColumn("block", block_of(F.col("blocks"), seed)))
-    return (numbered.join(taken, ["mix_source", "block"])
-            .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)))
-            .withColumn("place", F.xxhash64("mix_source", "block", "epoch", F.lit(seed)))
-            .select("row.*", "epoch", "block", "place"))
+    own = docs.select(*kept, source.alias("mix_source"))
+    numbered = (own.join(plan.select("mix_source", F.col("blocks").alias("mix_blocks")), "mix_source")
+                .withColumn("mix_block", block_of(F.col("mix_blocks"), seed)))
+    taken = taken.select("mix_source", F.col("block").alias("mix_block"), F.col("copies").alias("mix_copies"))
+    return (numbered.join(taken, ["mix_source", "mix_block"])
+            .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), F.col("mix_copies") - 1)))
+            .withColumn("place", F.xxhash64("mix_source", "mix_block", "epoch", F.lit(seed)))
+            .select(*kept, "epoch", F.col("mix_block").alias("block"), "place"))
 
 
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
