@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscore.operators.degrees import vertex_degrees
+from linkscore.operators.skew import salted_join
 from linkscore.plans.jobs import rank_groups
 from linkscore.plans.ranking import RankOptions, link_rank
 from linkscore.session import path_exists
@@ -34,7 +35,9 @@ def file_graph_summary(edges: DataFrame) -> DataFrame:
         F.sum((F.col("out_degree") == 0).cast("long")).alias("n_dead_ends"),
         F.sum((F.col("in_degree") == 0).cast("long")).alias("n_no_in_link"),
     )
-    moved = degs.join(per_file.select("file", "n_vertices"), "file").groupBy("file").agg(
+    # One file may hold most vertices, so its rows are spread over several tasks.
+    sized = salted_join(edges.sparkSession, degs, per_file.select("file", "n_vertices"), "file")
+    moved = sized.groupBy("file").agg(
         F.sum(((F.col("id") < 0) | (F.col("id") >= F.col("n_vertices"))).cast("long")).alias("n_moved")
     )
     counts = edges.groupBy("file").agg(
@@ -70,7 +73,8 @@ def rank_each_file(spark: SparkSession, lines: DataFrame, out_dir: str,
         "file", "line_id", "src", "dst"
     )
     ranks = rank_groups(spark, edges, ("file",), options, row_key="line_id")
-    ranks.write.mode(mode).partitionBy("file").parquet(f"{out_dir}/ranks")
+    # Ranges of (file, id) give each task few files and split the large ones.
+    ranks.repartitionByRange("file", "id").write.mode(mode).partitionBy("file").parquet(f"{out_dir}/ranks")
     # A given schema keeps file names like 0017 as text, and reads no files as no rows.
     return spark.read.schema("id long, rank double, file string").parquet(f"{out_dir}/ranks").select("file", "id", "rank")
 

@@ -32,7 +32,7 @@ from linkscore.plans.ranking import (
     vector_ranks,
     vector_start,
 )
-from linkscore.session import list_names, scratch_path
+from linkscore.session import default_partitions, list_names, scratch_path
 
 TOTAL_ROUNDS = 20
 
@@ -265,9 +265,15 @@ def link_rank_tolerance(spark: SparkSession, edges: DataFrame, tolerance: float
         if graph.edge_count == 0:
             return spark.createDataFrame([], "id long, rank double, rounds int")
         first = vector_start(graph, start) if start is not None else None
-        vec = iterate(graph, options, start=first, until=converged(tolerance, options.beta),
-                      max_rounds=max_rounds)
-        if vec.round_no >= max_rounds:
+        settled, rule = False, converged(tolerance, options.beta)
+
+        def until(before: RankVector, after: RankVector) -> bool:
+            nonlocal settled
+            settled = rule(before, after)
+            return settled
+
+        vec = iterate(graph, options, start=first, until=until, max_rounds=max_rounds)
+        if not settled:
             raise RuntimeError(f"the ranks still change by more than {tolerance} after {max_rounds} rounds")
         ranks = vector_ranks(graph, vec).withColumn("rounds", F.lit(vec.round_no).cast("int"))
         return materialise(spark, ranks, "tolerance")
@@ -420,18 +426,15 @@ def rank_groups(spark: SparkSession, edges: DataFrame, groups: tuple[str, ...],
 
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], k: int, rank_col: str = "rank",
-                    id_col: str = "id", bucket_rows: int = 100_000) -> DataFrame:
+                    id_col: str = "id") -> DataFrame:
     """The ``k`` rows of highest ``rank_col`` per group, ties by ``id_col``,
     with ``position`` 1..k.
 
-    A first pass keeps the top ``k`` of each hash bucket of a group, with
-    about ``bucket_rows`` rows per bucket, so no task sorts a whole large
-    group; the second pass ranks at most ``k`` rows per bucket.
+    A first pass keeps the top ``k`` of each hash bucket of a group, so no task
+    sorts a whole large group; the second one ranks at most ``k`` rows per bucket.
     """
-    sizes = df.groupBy(*group_cols).agg(F.count("*").alias("_size"))
-    with_size = df.join(sizes, group_cols)
-    buckets = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(bucket_rows)))
-    bucketed = with_size.withColumn("_bucket", F.pmod(F.xxhash64(id_col), buckets.cast("long")))
+    buckets = default_partitions(df.sparkSession)
+    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(id_col), F.lit(buckets)))
     order = [F.col(rank_col).desc(), F.col(id_col).asc()]
     first = bucketed.withColumn(
         "_pos", F.row_number().over(Window.partitionBy(*group_cols, "_bucket").orderBy(*order))
@@ -439,7 +442,7 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], k: int, rank_col: str
     final = first.withColumn(
         "position", F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order)).cast("int")
     ).where(F.col("position") <= k)
-    return final.drop("_size", "_bucket", "_pos")
+    return final.drop("_bucket", "_pos")
 
 
 __all__ = [

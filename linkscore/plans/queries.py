@@ -13,11 +13,14 @@ endpoints present, one per distinct ``seq``; ranks use 20 rounds, damping
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkscore.operators import adjacency, degrees, matrix, quality, ranks, vertices
-from linkscore.plans import derived, jobs
+from linkscore.plans import derived, jobs, scores
 from linkscore.plans.ranking import RankOptions, link_rank as rank_table, materialise
 from linkscore.session import scratch_path
 from linkscore.sources import edge_text, rank_text, tables
@@ -53,10 +56,12 @@ def link_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank_table(spark, tables.edge_rows(spark, tables_dir))
 
 
-def link_rank_custom(spark: SparkSession, tables_dir: str, beta: float = 0.85,
-                     rounds: int = 30, teleport: str = "linked",
+def link_rank_custom(spark: SparkSession, tables_dir: str, beta: float = 0.8,
+                     rounds: int = 20, teleport: str = "linked",
                      precision: str = "float32") -> DataFrame:
     """Rank with caller-chosen damping, rounds, teleport rule and precision."""
+    if rounds < 1:
+        raise ValueError("rounds must be >= 1")
     options = RankOptions(beta=beta, rounds=rounds, teleport=teleport, precision=precision)
     return rank_table(spark, tables.edge_rows(spark, tables_dir), options)
 
@@ -214,6 +219,37 @@ def handoff_link_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.link_rank_padded(spark, edges, n, dedupe=False)
 
 
+# ---------------------------------------------------------------------------
+# Reports about ranks
+
+
+def hub_authority_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vertex as a hub and as an authority."""
+    return scores.hub_authority_scores(spark, tables.edges(spark, tables_dir))
+
+
+def spam_mass_report(spark: SparkSession, tables_dir: str, trusted: Sequence[int] = range(32)) -> DataFrame:
+    """The share of each vertex's rank that trusted vertices do not explain."""
+    return scores.spam_mass_report(spark, tables.edges(spark, tables_dir), list(trusted))
+
+
+def rank_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each vertex's rank arrives from each vertex that links to it."""
+    return scores.rank_contributions(spark, tables.edges(spark, tables_dir))
+
+
+def rank_stability_report(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The round after which each place among the top ``k`` stops changing."""
+    return scores.rank_stability_report(spark, tables.edges(spark, tables_dir), k)
+
+
+def link_rank_delta_refresh(spark: SparkSession, tables_dir: str,
+                            since: datetime = datetime(2026, 11, 30, tzinfo=timezone.utc)) -> DataFrame:
+    """Ranks before and after the edges seen from ``since`` on."""
+    edges = tables.delivered_edges(spark, tables_dir).where("src is not null and dst is not null")
+    return scores.link_rank_delta_refresh(spark, materialise(spark, edges, "edges"), since)
+
+
 # ---------------------------------------------------------------------------
 # Matrix and round steps
 
@@ -250,7 +286,7 @@ def matrix_row_expand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def out_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source: sorted list of destinations, copies kept."""
-    return adjacency.out_adjacency(_edges(spark, tables_dir))
+    return adjacency.out_adjacency(tables.edges(spark, tables_dir))
 
 
 def rank_scatter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -367,27 +403,27 @@ def graph_tables_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def out_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return degrees.out_degree(_edges(spark, tables_dir))
+    return degrees.out_degree(tables.edges(spark, tables_dir))
 
 
 def in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return degrees.in_degree(_edges(spark, tables_dir))
+    return degrees.in_degree(tables.edges(spark, tables_dir))
 
 
 def dead_ends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return degrees.dead_ends(_edges(spark, tables_dir))
+    return degrees.dead_ends(tables.edges(spark, tables_dir))
 
 
 def no_in_link_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return degrees.no_in_link(_edges(spark, tables_dir))
+    return degrees.no_in_link(tables.edges(spark, tables_dir))
 
 
 def self_loops(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return degrees.self_loops(_edges(spark, tables_dir))
+    return degrees.self_loops(tables.edges(spark, tables_dir))
 
 
 def parallel_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return degrees.parallel_edges(_edges(spark, tables_dir))
+    return degrees.parallel_edges(tables.edges(spark, tables_dir))
 
 
 def hub_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -395,7 +431,7 @@ def hub_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def degree_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return degrees.degree_histogram(_edges(spark, tables_dir))
+    return degrees.degree_histogram(tables.edges(spark, tables_dir))
 
 
 def degree_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
