@@ -143,19 +143,6 @@ def degree_weights(degrees: DataFrame, degree_col: str = "out_degree",
     return distinct.select(degree_col, weight_column(degree_col, precision).alias("weight"))
 
 
-def with_weight(df: DataFrame, degree_col: str = "out_degree",
-                precision: str = "float32") -> DataFrame:
-    """Add a ``weight`` column computed from ``degree_col``.
-
-    The float32 rule is evaluated on the distinct degrees only and attached
-    with a broadcast join, whose size bound is stated in the module docstring.
-    """
-    if precision == "float64":
-        return df.withColumn("weight", weight_column(degree_col, "float64"))
-    table = degree_weights(df, degree_col, precision)
-    return df.join(F.broadcast(table), degree_col, "left")
-
-
 __all__ = [
     "PRECISIONS",
     "nearest_float32",
@@ -164,5 +151,4 @@ __all__ = [
     "float32_text_weights",
     "weight_column",
     "degree_weights",
-    "with_weight",
 ]

@@ -35,11 +35,16 @@ def out_adjacency(edges: DataFrame) -> DataFrame:
     return lists.select("id", _expand_sorted("pairs").alias("targets"))
 
 
-def in_adjacency(matrix: DataFrame) -> DataFrame:
+def in_adjacency(matrix: DataFrame, parts: int = 1) -> DataFrame:
     """``(dst, n_entries, entries)``: each destination's ``(src, weight)``
-    entries sorted by source, one per edge."""
+    entries sorted by source, one per edge.
+
+    With ``parts`` above 1 a destination's sources are spread over up to that
+    many rows, so a popular one never fills a single row.
+    """
     pairs = matrix.groupBy("dst", "src", "weight").agg(F.count("*").alias("copies"))
-    lists = pairs.groupBy("dst").agg(
+    part = F.pmod(F.xxhash64("src"), F.lit(parts)).alias("part")
+    lists = pairs.groupBy("dst", *([part] if parts > 1 else [])).agg(
         F.sum("copies").cast("long").alias("n_entries"),
         F.collect_list(
             F.struct(

@@ -29,6 +29,7 @@ from linkscore.plans.ranking import (
     prepare_graph,
     rank_prepared,
     round_saved,
+    stored_ranks,
     vector_ranks,
     vector_start,
 )
@@ -63,7 +64,7 @@ def link_rank_padded(spark: SparkSession, edges: DataFrame, n: int,
         moved = graph.vertices.where((F.col("id") < 0) | (F.col("id") >= F.lit(n))).count()
         if graph.vertex_count < n:
             graph.padding = padding_slots(spark, ids, n, moved)
-        return materialise(spark, rank_prepared(graph, options), "padded-ranks")
+        return stored_ranks(graph, options)
     finally:
         graph.release()
 
@@ -131,7 +132,7 @@ def link_rank_edges(spark: SparkSession, edges: DataFrame,
     graph = prepare_graph(spark, _endpoints_present(edges), dedupe=False,
                           precision=options.precision)
     try:
-        return materialise(spark, rank_prepared(graph, options), "ranks")
+        return stored_ranks(graph, options)
     finally:
         graph.release()
 
@@ -420,7 +421,7 @@ def rank_groups(spark: SparkSession, edges: DataFrame, groups: tuple[str, ...],
     graph = prepare_graph(spark, _endpoints_present(edges), groups=groups, row_key=row_key,
                           dedupe=False, precision=options.precision)
     try:
-        return materialise(spark, rank_prepared(graph, options), "group-ranks")
+        return stored_ranks(graph, options)
     finally:
         graph.release()
 

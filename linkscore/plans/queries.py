@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from linkscore.operators import adjacency, degrees, matrix, quality, ranks, vertices
 from linkscore.plans import derived, jobs, scores
 from linkscore.plans.ranking import RankOptions, link_rank as rank_table, materialise
-from linkscore.session import scratch_path
+from linkscore.session import default_partitions, scratch_path
 from linkscore.sources import edge_text, rank_text, tables
 
 SAVED_ROUND = 7
@@ -280,8 +280,8 @@ def in_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def matrix_row_expand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """In-adjacency rows unnested back into matrix cells."""
-    rows = adjacency.in_adjacency(matrix.transition_matrix(_edges(spark, tables_dir)))
-    return adjacency.matrix_row_expand(rows)
+    cells = matrix.transition_matrix(_edges(spark, tables_dir))
+    return adjacency.matrix_row_expand(adjacency.in_adjacency(cells, parts=default_partitions(spark)))
 
 
 def out_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -389,12 +389,10 @@ def graph_tables_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "graph-tables")
     rank_text.store_graph_tables(matrix.transition_matrix(edges), slot_map, path)
     cells, slots = rank_text.load_graph_tables(spark, path)
-    size = slots.count()
-    src = vertices._lookup(slots, size).select(F.col("id").alias("src"), F.col("slot").alias("s1"))
-    dst = vertices._lookup(slots, size).select(F.col("id").alias("dst"), F.col("slot").alias("s2"))
-    return cells.join(src, "src", "left").join(dst, "dst", "left").select(
-        "seq", "src", "dst", "weight",
-        F.coalesce("s1", "src").alias("src_slot"), F.coalesce("s2", "dst").alias("dst_slot"),
+    both = cells.select("seq", "weight", "src", "dst", F.col("src").alias("src_id"), F.col("dst").alias("dst_id"))
+    return vertices.edge_encode(both, slots, slots.count()).select(
+        "seq", F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), "weight",
+        F.col("src").alias("src_slot"), F.col("dst").alias("dst_slot"),
     )
 
 
@@ -518,7 +516,7 @@ def edge_text_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse all lines into a typed edge table, quarantining malformed lines."""
     root = scratch_path(spark, "ingest")
     edge_text.ingest_edge_text(tables.link_lines(spark, tables_dir), f"{root}/edges",
-                               f"{root}/quarantine")
+                               f"{root}/quarantine", f"{root}/counts")
     return spark.read.parquet(f"{root}/edges").select("line_id", "file", "line_no", "src", "dst")
 
 

@@ -59,6 +59,7 @@ from linkscore.operators.skew import (
 from linkscore.session import (
     partitions_for,
     path_exists,
+    remove_own,
     scratch_path,
     write_marker,
 )
@@ -493,6 +494,14 @@ def rank_prepared(graph: PreparedGraph, options: RankOptions = RankOptions(),
     return vector_ranks(graph, vec)
 
 
+def stored_ranks(graph: PreparedGraph, options: RankOptions = RankOptions()) -> DataFrame:
+    """Like :func:`rank_prepared`, stored; the vectors of its rounds are deleted."""
+    run_dir = scratch_path(graph.spark, "rank")
+    ranks = materialise(graph.spark, rank_prepared(graph, options, run_dir=run_dir), "ranks")
+    remove_own(graph.spark, run_dir)
+    return ranks
+
+
 def _empty_ranks(graph: PreparedGraph) -> DataFrame:
     fields = [graph.vertices.schema[g] for g in graph.groups] + [
         T.StructField("id", T.LongType(), True),
@@ -519,8 +528,7 @@ def link_rank(
     graph = prepare_graph(spark, edges, row_key=row_key, dedupe=dedupe,
                           precision=options.precision)
     try:
-        ranks = rank_prepared(graph, options)
-        return materialise(spark, ranks, "ranks")
+        return stored_ranks(graph, options)
     finally:
         graph.release()
 
@@ -551,6 +559,7 @@ __all__ = [
     "load_round",
     "round_saved",
     "rank_prepared",
+    "stored_ranks",
     "link_rank",
     "materialise",
 ]

@@ -68,15 +68,6 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return max(needed, useful, 2)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can inspect a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, checked through the Hadoop file system so that
     any scheme the cluster supports works."""
@@ -122,7 +113,6 @@ __all__ = [
     "scratch_path",
     "default_partitions",
     "partitions_for",
-    "local_path",
     "path_exists",
     "write_marker",
     "list_names",

@@ -133,14 +133,14 @@ def require_valid(lines: DataFrame, shown: int = 20) -> None:
         raise MalformedInputError(path, count, [tuple(r) for r in first])
 
 
-def ingest_edge_text(lines: DataFrame, edges_path: str, quarantine_path: str,
+def ingest_edge_text(lines: DataFrame, edges_path: str, quarantine_path: str, counts_path: str,
                      mode: str = "errorifexists") -> dict[str, int]:
     """Parse edge-list lines into a typed edge table and quarantine the rest.
 
     Writes valid edges (all columns but ``value``, plus ``src`` and ``dst``)
     to ``edges_path`` and malformed lines (with ``value``) to
-    ``quarantine_path``.  Returns the counts of edges, comments and
-    malformed lines.
+    ``quarantine_path``.  Stores the counts of edges, comments and malformed
+    lines as ``(kind, count)`` in ``counts_path`` and returns them.
     """
     kinds = classify_lines(lines)
     keep = [c for c in lines.columns if c != "value"]
@@ -149,7 +149,9 @@ def ingest_edge_text(lines: DataFrame, edges_path: str, quarantine_path: str,
     )
     edges.write.mode(mode).parquet(edges_path)
     kinds.where(F.col("kind") == "malformed").drop("kind").write.mode(mode).parquet(quarantine_path)
-    counts = {r["kind"]: r["count"] for r in kinds.groupBy("kind").count().collect()}
+    kinds.groupBy("kind").count().write.mode(mode).parquet(counts_path)
+    stored = lines.sparkSession.read.schema("kind string, count long").parquet(counts_path)
+    counts = {r["kind"]: r["count"] for r in stored.collect()}
     return {k: int(counts.get(k, 0)) for k in ("edge", "comment", "malformed")}
 
 
