@@ -36,6 +36,8 @@ from linkscore.plans.ranking import (
 from linkscore.session import default_partitions, list_names, scratch_path
 
 TOTAL_ROUNDS = 20
+# Comparing two vectors costs about as much as a round, so not every round is compared.
+CHECK_EVERY = 4
 
 
 def _endpoints_present(edges: DataFrame) -> DataFrame:
@@ -270,7 +272,8 @@ def link_rank_tolerance(spark: SparkSession, edges: DataFrame, tolerance: float
 
         def until(before: RankVector, after: RankVector) -> bool:
             nonlocal settled
-            settled = rule(before, after)
+            due = after.round_no % CHECK_EVERY == 0 or after.round_no == max_rounds
+            settled = due and rule(before, after)
             return settled
 
         vec = iterate(graph, options, start=first, until=until, max_rounds=max_rounds)
