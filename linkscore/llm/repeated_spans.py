@@ -1,8 +1,12 @@
 """Passages that several documents share: keep the first, remove the others.
 
-Every run of three consecutive sentences is hashed and counted over the whole
-corpus.  A sentence goes if any run that covers it occurs earlier: in a document
-with a smaller id, or further up in the same text.
+Every run of three or more consecutive sentences is hashed and counted over the
+whole corpus.  A sentence goes if any run that covers it occurs earlier: in a
+document with a smaller id, or further up in the same text.
+
+Long sentences are also cut after certain words.  Which words, their hash
+decides, so a passage has the same cuts wherever it stands, even when it begins
+inside a sentence.
 """
 
 from __future__ import annotations
@@ -14,39 +18,50 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscore.llm.hashing import BASE, mixed, window_hashes, word_hashes
+from linkscore.llm.hashing import BASE, mixed, word_hashes
 from linkscore.session import scratch_path
 from linkscore.sources.tables import read_table
 
 RUN = 3
-# Longer sentences are cut after this many words, so that a run stays under 50.
-SENTENCE_WORDS = 12
-# Runs of very short sentences are common by chance.
+# Runs of very short sentences are common by chance, so they go on to this length.
 RUN_WORDS = 12
+# One word in so many ends a piece of a sentence.
+CUT_EVERY = 8
+# Pieces without such a word, as where one word repeats, end after this many.
+LONGEST = 12
+# Shorter repeats, such as set phrases, stay.
+SPAN_WORDS = 25
 ENDS = (".", "!", "?")
+INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+
+
+def bounds_of(words: list[str], hashes: np.ndarray) -> np.ndarray:
+    """Indices of the words that begin a sentence or a piece of one, and the number of words."""
+    last = np.fromiter((word.endswith(ENDS) for word in words), bool, len(words))
+    last |= mixed(hashes) % np.uint64(CUT_EVERY) == 0
+    starts = np.concatenate(([0], np.flatnonzero(last[:-1]) + 1))
+    if not words:
+        return starts
+    place = np.arange(len(words)) - np.repeat(starts, np.diff(np.append(starts, len(words))))
+    return np.append(np.flatnonzero(place % LONGEST == 0), len(words))
 
 
-def sentence_starts(words: list[str]) -> np.ndarray:
-    """Indices of the words that begin a sentence or a piece of a long one."""
-    starts, last = [], -SENTENCE_WORDS
-    ended = True
-    for i, word in enumerate(words):
-        if ended or i - last >= SENTENCE_WORDS:
-            starts.append(i)
-            last = i
-        ended = word.endswith(ENDS)
-    return np.array(starts, np.int64)
+def run_ends(bounds: np.ndarray) -> np.ndarray:
+    """For each piece that begins a run, the word at which the run ends."""
+    last = np.maximum(np.arange(len(bounds)) + RUN, np.searchsorted(bounds, bounds + RUN_WORDS))
+    return bounds[last[last < len(bounds)]]
 
 
 def run_hashes(text: str | None) -> np.ndarray:
-    """A hash of each run of sentences by the first one's number; 0 for runs with too few words."""
-    hashes, starts = word_hashes(text), sentence_starts(ascii_words(text))
-    if len(starts) < RUN:
-        return np.empty(0, np.int64)
-    place = (np.arange(len(hashes)) - np.repeat(starts, np.diff(np.append(starts, len(hashes))))).astype(np.uint64)
-    sentences = np.add.reduceat(mixed(hashes + place * BASE), starts)
-    length = np.append(starts, len(hashes))[RUN:] - starts[:len(starts) - RUN + 1]
-    return np.where(length >= RUN_WORDS, window_hashes(sentences, RUN), 0).astype(np.int64)
+    """A hash of each run of sentences, by the number of its first one."""
+    hashes = word_hashes(text)
+    bounds = bounds_of(ascii_words(text), hashes)
+    ends = run_ends(bounds)
+    starts = bounds[:len(ends)]
+    # Differences of a running polynomial, divided by the power at which the run starts.
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * np.cumprod(np.full(len(hashes), BASE)))))
+    shift = np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(len(hashes), INVERSE))))
+    return mixed((sums[ends] - sums[starts]) * shift[starts]).view(np.int64)
 
 
 def ascii_words(text: str | None) -> list[str]:
@@ -63,10 +78,17 @@ def hashed_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def without_sentences(text: str, repeated: np.ndarray) -> tuple[str, int]:
     """``text`` without the sentences that the runs starting at ``repeated`` cover, and the words removed."""
     words = ascii_words(text)
-    bounds = np.append(sentence_starts(words), len(words))
-    gone = np.zeros(len(words), bool)
+    bounds = bounds_of(words, word_hashes(text))
+    ends = run_ends(bounds)
+    covered = np.zeros(len(words) + 2, np.int8)
     for first in repeated:
-        gone[bounds[first]:bounds[min(first + RUN, len(bounds) - 1)]] = True
+        covered[bounds[first] + 1:ends[first] + 1] = 1
+    edges = np.flatnonzero(np.diff(covered)).reshape(-1, 2)
+    gone = np.zeros(len(words), bool)
+    for start, end in edges[edges[:, 1] - edges[:, 0] >= SPAN_WORDS]:
+        gone[start:end] = True
+    if not gone.any():
+        return text, 0
     kept, at = [], 0
     for word, drop in zip(words, gone):
         end = text.index(word, at) + len(word)
@@ -89,13 +111,14 @@ def drop_repeated_spans(docs: DataFrame) -> DataFrame:
 
     Null texts stay null and empty ones empty.  Rows with equal id and text
     count as one document and get the same result.  A text may end up empty,
-    as all copies of a document but the first do.  Other columns are ignored.
+    as all copies of a document but the first do.  Repeats of fewer than
+    ``SPAN_WORDS`` words stay.  Other columns are ignored.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     path = scratch_path(spark, "sentence-runs")
     (docs.mapInPandas(hashed_runs, "row_key long, doc_id long, runs array<long>")
-     .select("row_key", "doc_id", F.posexplode("runs").alias("at", "run")).where("run != 0").write.parquet(path))
+     .select("row_key", "doc_id", F.posexplode("runs").alias("at", "run")).write.parquet(path))
     runs = spark.read.parquet(path)
     repeated = (runs.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "row_key", "at")).alias("first"))
                 .where("n > 1").select("run", "first"))
