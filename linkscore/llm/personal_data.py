@@ -25,7 +25,8 @@ from linkscore.sources.tables import read_table
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9](?:[ -]?[0-9])++",
+    # Only whole runs of 16 to 19 digits, so that a text full of numbers has few matches.
+    "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 # A character without which the pattern cannot match.
@@ -134,10 +135,10 @@ def revealing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
     corpus = (docs.select(F.explode(F.array_distinct(F.transform(
         words(F.col("text")), term))).alias("term"))
         .groupBy("term").agg(F.count("*").alias("n_term")))
-    total = docs.agg(F.count("*").alias("n"))
-    information = F.log(F.col("n") / F.col("n_entity"))
-    shared = F.log(F.col("n") * F.col("n_both") / (F.col("n_entity") * F.col("n_term")))
-    disclosed = (together.join(entities, "entity").join(corpus, "term").join(F.broadcast(total))
+    total = F.lit(found.count())
+    information = F.log(total / F.col("n_entity"))
+    shared = F.log(total * F.col("n_both") / (F.col("n_entity") * F.col("n_term")))
+    disclosed = (together.join(entities, "entity").join(corpus, "term")
                  .withColumn("disclosure", F.try_divide(shared, information))
                  .where(F.col("disclosure") >= GENERALISE_AT)
                  .select("entity", "term", "disclosure"))
