@@ -18,6 +18,8 @@ from linkscore.session import scratch_path
 from linkscore.sources.tables import read_table
 
 MIN_BLOCKS = 256
+# One task puts the blocks of a source in order, so their number is bounded and blocks grow instead.
+MAX_BLOCKS = 100_000
 BLOCK_TOKENS = 1_000_000
 SECTIONS = 32
 PASSES = 4
@@ -78,16 +80,16 @@ def mix(docs: DataFrame, budget_share: float = 1.0, target_entropy: float = 0.9,
     (docs.select("doc_id", source.alias("mix_source"),
                  F.size(words(F.col("text"))).cast("long").alias("n_tokens")).write.parquet(path))
     counted = spark.read.parquet(path)
-    sizes = counted.groupBy("mix_source").agg(F.sum("n_tokens").alias("tokens"))
     path = scratch_path(spark, "sources")
-    sizes.crossJoin(F.broadcast(sizes.agg(F.sum("tokens").alias("total")))).write.parquet(path)
+    counted.groupBy("mix_source").agg(F.sum("n_tokens").alias("tokens")).write.parquet(path)
     sizes = spark.read.parquet(path)
-    used = sizes.where("tokens > 0").withColumn("p", F.col("tokens") / F.col("total"))
+    total = F.lit(sizes.agg(F.sum("tokens")).first()[0] or 1)
+    used = sizes.where("tokens > 0").withColumn("p", F.col("tokens") / total)
     exponent = mixture_exponent(used, budget_share, target_entropy, max_repeats)
     scale = used.agg(F.sum(F.pow("p", F.lit(exponent)))).first()[0] or 1.0
 
-    blocks = F.greatest(F.lit(MIN_BLOCKS), F.ceil(F.col("tokens") / BLOCK_TOKENS)).cast("long")
-    wanted = F.pow(F.col("tokens") / F.col("total"), F.lit(exponent)) / scale * F.col("total") * budget_share
+    blocks = F.least(F.lit(MAX_BLOCKS), F.greatest(F.lit(MIN_BLOCKS), F.ceil(F.col("tokens") / BLOCK_TOKENS))).cast("long")
+    wanted = F.pow(F.col("tokens") / total, F.lit(exponent)) / scale * total * budget_share
     epochs = F.coalesce(F.try_divide(wanted, F.col("tokens")), F.lit(1.0))
     plan = sizes.select("mix_source", blocks.alias("blocks"), F.floor(epochs).alias("whole"),
                         (F.col("tokens") * (epochs - F.floor(epochs))).alias("rest"))
