@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from linkscore.llm.hashing import mixed, shingles
 from linkscore.operators.components import connected_components
+from linkscore.operators.skew import salted_join
 from linkscore.session import default_partitions, scratch_path
 from linkscore.sources.tables import read_table
 
@@ -174,7 +175,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     components = connected_components(confirmed_links(docs, first))
     named = classes.join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     empty = F.col("n_shingles") == 0
-    return (signed.drop("bands").join(named, "digest", "left")
+    return (salted_join(docs.sparkSession, signed.drop("bands"), named, "digest", "left")
             .withColumn("component_id", F.when(empty | F.col("doc_id").isNull(), F.col("doc_id")).otherwise(F.col("component")))
             .select("doc_id", "n_shingles", "component_id",
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
