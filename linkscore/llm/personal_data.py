@@ -2,13 +2,14 @@
 
 Addresses, cards and phone numbers are matched by pattern.  A word can also
 reveal whom a text is about, so the corpus decides which ones do: for an entity
-``e`` and a word ``t`` found near it, with document counts ``n``,
+``e`` and a word ``t`` found near it, with counts ``n`` of whole documents,
 
     disclosure = log(N * n(e,t) / (n(e) * n(t))) / log(N / n(e))
 
 is the share of the information about ``e`` that ``t`` carries: 1 when ``t``
-occurs only where ``e`` does, 0 when the two are independent.  All steps are
-Spark expressions, joins and aggregations.
+occurs only where ``e`` does, 0 when the two are independent.  A word that
+discloses enough is taken out of every text that holds it.  All steps are Spark
+expressions, joins and aggregations.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 
+# Punctuation that may stand around a word.
+AROUND = ".,;:!?\"'()[]{}<>*_\u201c\u201d\u201e\u2018\u2019\u00ab\u00bb"
 CONTEXT_CHARS = 80
 MIN_CONTEXTS = 3
 GENERALISE_AT = 0.8
@@ -89,65 +92,86 @@ def personal_spans(text: Column) -> Column:
     return F.concat(*[matched(text, kind) for kind in PATTERNS])
 
 
-def nearby_words(text: Column, span: Column) -> Column:
-    """Whole words within ``CONTEXT_CHARS`` of ``span``, with their positions."""
-    def placed(part: Column, offset: Column) -> Column:
-        steps = F.aggregate(
-            F.split(part, " "), F.struct(offset.alias("at"), F.array().cast(SPAN).alias("spans")),
-            lambda acc, word: F.struct(
-                (acc["at"] + F.length(word) + 1).alias("at"),
-                F.concat(acc["spans"], F.array(F.struct(
-                    F.lit("term").alias("kind"), acc["at"].alias("start"),
-                    (acc["at"] + F.length(word)).alias("end"), word.alias("value")))).alias("spans")))
-        return steps["spans"]
+def blank_split(text: Column) -> Column:
+    """The parts of ``text`` between single ASCII blanks, also empty ones."""
+    return F.split(F.translate(text, "\t\n\x0b\f\r", "     "), " ")
+
 
-    clean = F.translate(text, "\t\n\x0b\f\r", "     ")
-    begin = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-    before = F.substring(clean, begin + 1, span["start"] - begin)
-    after = F.substring(clean, span["end"] + 1, F.lit(CONTEXT_CHARS))
-    # The outermost word may be cut, and the innermost may belong to the entity.
-    inner = F.concat(let(placed(before, begin), lambda w: F.slice(w, 2, F.greatest(F.size(w) - 2, F.lit(0)))),
-                     let(placed(after, span["end"]), lambda w: F.slice(w, 2, F.greatest(F.size(w) - 2, F.lit(0)))))
-    return F.filter(inner, lambda word: word["value"].rlike(r"^\p{L}{3,}[.,;:!?]*$"))
+def placed_words(text: Column, kinds: Column) -> Column:
+    """Spans of the words of ``text`` whose term is a key of the map ``kinds``."""
+    steps = F.aggregate(
+        blank_split(text),
+        F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans")),
+        lambda acc, word: F.struct(
+            (acc["at"] + F.length(word) + 1).alias("at"),
+            let(kinds[term(word)], lambda k: F.when(k.isNull(), acc["spans"]).otherwise(F.concat(acc["spans"], F.array(F.struct(
+                k.alias("kind"), acc["at"].alias("start"),
+                (acc["at"] + F.length(word)).alias("end"), word.alias("value")))))).alias("spans")))
+    return steps["spans"]
+
+
+def nearby_words(text: Column, span: Column) -> Column:
+    """The whole words within ``CONTEXT_CHARS`` of ``span``."""
+    # One character more than the window tells whether its outermost word is cut.
+    begin = F.greatest(span["start"] - CONTEXT_CHARS - 1, F.lit(0))
+    before = blank_split(F.substring(text, begin + 1, span["start"] - begin))
+    after = blank_split(F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS + 1)))
+    cut_before = (begin > 0).cast("int")
+    cut_after = (F.length(text) > span["end"] + CONTEXT_CHARS).cast("int")
+    # The innermost word may belong to the entity.
+    inner = F.concat(let(before, lambda w: F.slice(w, 1 + cut_before, F.greatest(F.size(w) - 1 - cut_before, F.lit(0)))),
+                     let(after, lambda w: F.slice(w, 2, F.greatest(F.size(w) - 1 - cut_after, F.lit(0)))))
+    return F.filter(inner, lambda word: term(word).rlike(r"^\p{L}{3,}$"))
 
 
 def term(word: Column) -> Column:
-    """The form under which a word is counted: lower case, no closing punctuation."""
-    return F.lower(F.rtrim(word, F.lit(".,;:!?")))
+    """The form under which a word is counted: lower case, no punctuation around it."""
+    return F.lower(F.btrim(word, F.lit(AROUND)))
 
 
 def revealing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Word spans that disclose an entity: ``row_key`` and ``terms``, one row per text that has any.
 
     ``found`` holds ``row_key``, ``spans`` and ``near`` (for each span its
-    entity and nearby words).
+    entity and nearby words).  Words near an entity are candidates; whole texts
+    decide how much they disclose, and every occurrence in any text is a span.
     """
     near = (found.where(F.size("near") > 0)
             .select("row_key", F.explode("near").alias("n"))
-            .select("row_key", "n.entity", F.xxhash64("n.words.value").alias("context"), F.explode("n.words").alias("word"))
-            .withColumn("term", term(F.col("word.value"))))
-    together = (near.groupBy("entity", "term")
-                .agg(F.countDistinct("context").alias("contexts"), F.countDistinct("row_key").alias("n_both"))
+            .select("n.entity", F.xxhash64("n.words").alias("context"), F.explode("n.words").alias("word"))
+            .withColumn("term", term(F.col("word"))))
+    together = (near.groupBy("entity", "term").agg(F.countDistinct("context").alias("contexts"))
                 .where(F.col("contexts") >= MIN_CONTEXTS))
-    entities = (found.select("row_key", F.explode(F.array_distinct("near.entity")).alias("entity"))
-                .groupBy("entity").agg(F.countDistinct("row_key").alias("n_entity")))
+    present = found.select("row_key", F.explode(F.array_distinct("near.entity")).alias("entity"))
+    entities = present.groupBy("entity").agg(F.countDistinct("row_key").alias("n_entity"))
+    held = docs.select("row_key", F.explode(F.array_distinct(F.transform(words(F.col("text")), term))).alias("term"))
     # Counted before the join, so one frequent word never meets as many rows in one task.
-    corpus = (docs.select(F.explode(F.array_distinct(F.transform(
-        words(F.col("text")), term))).alias("term"))
-        .groupBy("term").agg(F.count("*").alias("n_term")))
+    corpus = held.groupBy("term").agg(F.count("*").alias("n_term"))
     total = F.lit(found.count())
-    information = F.log(total / F.col("n_entity"))
-    shared = F.log(total * F.col("n_both") / (F.col("n_entity") * F.col("n_term")))
-    disclosed = (together.join(entities, "entity").join(corpus, "term")
-                 .withColumn("disclosure", F.try_divide(shared, information))
-                 .where(F.col("disclosure") >= GENERALISE_AT)
-                 .select("entity", "term", "disclosure"))
+
+    def disclosure(n_both: Column) -> Column:
+        return F.try_divide(F.log(total * n_both / (F.col("n_entity") * F.col("n_term"))), F.log(total / F.col("n_entity")))
+
+    # Pairs that would disclose too little even if they always met need no count.
+    candidates = stored(together.join(entities, "entity").join(corpus, "term")
+                        .where(disclosure(F.least("n_entity", "n_term")) >= GENERALISE_AT)
+                        .select("entity", "term", "n_entity", "n_term"), "candidates")
+    held = stored(held.join(candidates.select("term").distinct(), "term"), "candidate-words")
+    disclosed = (held.join(candidates, "term").join(present, ["row_key", "entity"])
+                 .groupBy("entity", "term", "n_entity", "n_term").agg(F.countDistinct("row_key").alias("n_both"))
+                 .groupBy("term").agg(F.max(disclosure(F.col("n_both"))).alias("disclosure"))
+                 .where(F.col("disclosure") >= GENERALISE_AT))
     kind = F.when(F.col("disclosure") >= REMOVE_AT, F.lit("removed")).otherwise(F.lit("term"))
-    return (near.join(disclosed, ["entity", "term"])
-            .groupBy("row_key", F.col("word.start").alias("start"), F.col("word.end").alias("end"))
-            .agg(F.min(kind).alias("kind"), F.first("word.value").alias("value"))
-            .groupBy("row_key")
-            .agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end", "value"))).cast(SPAN).alias("terms")))
+    kinds = (held.distinct().join(disclosed, "term").groupBy("row_key")
+             .agg(F.map_from_entries(F.collect_list(F.struct("term", kind))).alias("kinds")))
+    return (docs.join(kinds, "row_key").dropDuplicates(["row_key"])
+            .select("row_key", placed_words(F.col("text"), F.col("kinds")).alias("terms")))
+
+
+def stored(table: DataFrame, label: str) -> DataFrame:
+    path = scratch_path(table.sparkSession, label)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
 
 
 def with_spans(docs: DataFrame) -> DataFrame:
@@ -157,16 +181,13 @@ def with_spans(docs: DataFrame) -> DataFrame:
     The pattern matches are stored once in the session's checkpoint folder,
     because the corpus statistics and the result both read them.
     """
-    spark = docs.sparkSession
     rows = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
     rows = rows.withColumn("row_key", F.xxhash64("doc_id", "text"))
     near = F.transform("spans", lambda span: F.struct(
         F.concat_ws(":", span["kind"], lower_ascii(span["value"])).alias("entity"),
         nearby_words(F.col("text"), span).alias("words")))
-    path = scratch_path(spark, "personal-data")
-    (rows.withColumn("spans", personal_spans(F.col("text")))
-     .select("row_key", "doc_id", "spans", near.alias("near")).write.parquet(path))
-    found = spark.read.parquet(path)
+    found = stored(rows.withColumn("spans", personal_spans(F.col("text")))
+                   .select("row_key", "doc_id", "spans", near.alias("near")), "personal-data")
     terms = revealing_words(rows, found)
     return (found.drop("near").join(terms, "row_key", "left")
             .withColumn("terms", F.coalesce("terms", F.array().cast(SPAN))))

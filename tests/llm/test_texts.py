@@ -107,6 +107,15 @@ def test_revealing_word(spark):
     assert all("zanzibert" in {s["value"] for s in r["terms"]} for r in found)
 
 
+def test_revealing_word_everywhere(spark):
+    # An invented name opens texts with an invented address, stands far from it, and once without it.
+    rows = [(i, f"Quist q@x.example wrote{i} {prose(i + 20, 40)} then (Quist) left{i}") for i in range(9)]
+    rows += [(50, prose(3, 30) + " asked Quist, twice")] + [(100 + i, prose(i + 50, 20)) for i in range(90)]
+    clean = {r["doc_id"]: r["text"] for r in personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert "<EMAIL>" in clean[0] and not [i for i, text in clean.items() if "Quist" in text]
+    assert clean[100] == rows[10][1]
+
+
 def test_benchmark_leaks(spark, docs, empty):
     item = "If Anna drives 120 km in 2 hours and then Anna rests, how far would Anna drive in the next 5 hours at the same speed?"
     same = item.replace("120", "90").replace("Anna", "Omar").replace("If Omar", "If Omar")
