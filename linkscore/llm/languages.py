@@ -20,8 +20,8 @@ from linkscore.llm.sites import document_sites
 from linkscore.session import scratch_path
 from linkscore.sources.tables import read_table
 
-# At most about this many documents with a known language are used to learn words.
-TRAINING_ROWS = 5_000
+# At most about this many documents of each known language are used to learn words.
+TRAINING_ROWS = 3_000
 # Words of one text depend on each other; more than this many count no further.
 FULL_WORDS = 40
 SMOOTHING = 10.0
@@ -66,18 +66,24 @@ def corpus_evidence(first: DataFrame, key: str, size: int, parent: Column) -> Da
                     .alias(f"{key}_evidence")))
 
 
+def training_sample(known: DataFrame) -> DataFrame:
+    """``text`` and ``lang`` of up to about ``TRAINING_ROWS`` documents of every language in ``known``."""
+    sizes = known.groupBy("lang").agg(F.count("*").alias("lang_rows"))
+    place = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 40)) / (1 << 40)
+    return (known.select("doc_id", "text", "lang").join(F.broadcast(sizes), "lang")
+            .where(place * F.col("lang_rows") < TRAINING_ROWS).select("text", "lang"))
+
+
 def identify(docs: DataFrame, sites: DataFrame) -> DataFrame:
     """``doc_id``, ``language``, ``probability`` and ``text_language`` for every row of ``docs``.
 
     The ``lang`` column names the language of some documents; a bounded sample
-    of them teaches the words.  Texts that are null or empty go by the other
+    of each language teaches its words, so a rare one is never left out.  Texts that are null or empty go by the other
     evidence.  Without any known language the result is null.
     """
     spark = docs.sparkSession
     known = docs.where("lang is not null and text is not null and text != ''")
-    share = min(1.0, TRAINING_ROWS / max(known.count(), 1))
-    pick = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = known.where(pick).select("text", "lang").toPandas()
+    sample = training_sample(known).toPandas()
     if sample.empty:
         return docs.select("doc_id", *[F.lit(None).cast(kind).alias(name) for name, kind in
                                        (("language", "string"), ("probability", "double"), ("text_language", "string"))])

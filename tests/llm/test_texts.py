@@ -171,6 +171,16 @@ def test_mixture(spark, docs, empty):
     assert mixing.mix(docs).columns[:5] == docs.columns[:5] and mixing.mix(empty).count() == 0
 
 
+def test_rare_language(spark, monkeypatch):
+    """Three documents in an invented language are recognised among far more of another than are used to learn."""
+    monkeypatch.setattr(languages, "TRAINING_ROWS", 20)
+    rows = [(i, prose(i, 30), "en") for i in range(2000)] + [(5000 + i, f"velu sharo tinde mokra{i} pilun oste", "xx") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sites = docs.select("doc_id", *[F.lit(None).cast("string").alias(name) for name in ("declared", "suffix", "domain", "host")])
+    found = languages.identify(docs, sites).where("doc_id >= 5000").collect()
+    assert [r["language"] for r in found] == ["xx"] * 3
+
+
 def test_models_on_held_out_rows(spark, data_dir):
     """Languages and quality of the test tables, by rows that taught nothing or little."""
     folder = f"{data_dir}/sf0.01"
