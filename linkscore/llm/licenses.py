@@ -1,7 +1,7 @@
 """License notices by ordered signature rules.
 
 Rules are regular expressions over a text's words.  A rule only runs on texts
-that hold its keyword.  Where detections overlap, one that lies inside another
+that hold one of its keywords.  Where detections overlap, one that lies inside another
 of the same or a higher priority is suppressed.
 """
 
@@ -79,12 +79,12 @@ NAMES = """
     cc-by-nc-nd-4.0: (cc by nc nd|creative commons attribution non ?commercial no ?deriv(ative)?s) 4 0
 """
 
-# How a notice uses a name: keyword, wording, priority, confidence.
+# How a notice uses a name: keywords, one of which every match holds, wording, priority, confidence.
 WORDINGS = (
     ("spdx", "spdx license identifier ({name})", 4, 1.0),
     ("licensed", "licensed (to you )?under (the )?(terms of the )?({name})( license)?", 3, 0.95),
-    ("released", "(released|distributed) under (the )?(terms of the )?({name})( license)?", 3, 0.95),
-    ("license", "({name}) licen[cs]e", 2, 0.8),
+    ("released distributed", "(released|distributed) under (the )?(terms of the )?({name})( license)?", 3, 0.95),
+    ("license licence", "({name}) licen[cs]e", 2, 0.8),
     ("terms", "terms of (the )?({name})", 2, 0.8),
 )
 
@@ -95,15 +95,15 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 @dataclass(frozen=True)
 class Signature:
     label: str
-    keyword: str
+    keywords: frozenset[str]
     pattern: re.Pattern
     priority: int
     confidence: float
     base: bool = False
 
 
-def signature(label: str, keyword: str, words: str, priority: int, confidence: float, base: bool = False) -> Signature:
-    return Signature(label, keyword, re.compile(f"(?<![^ ])(?:{words})(?![^ ])"), priority, confidence, base)
+def signature(label: str, keywords: str, words: str, priority: int, confidence: float, base: bool = False) -> Signature:
+    return Signature(label, frozenset(keywords.split()), re.compile(f"(?<![^ ])(?:{words})(?![^ ])"), priority, confidence, base)
 
 
 def signatures() -> list[Signature]:
@@ -111,13 +111,13 @@ def signatures() -> list[Signature]:
     rules = [signature(label, phrase.split()[0], phrase, 1, 0.5, base=True) for phrase, label in PHRASES.items()]
     for line in NAMES.strip().splitlines():
         label, name = line.strip().split(": ")
-        rules += [signature(label, keyword, wording.format(name=name), priority, confidence)
-                  for keyword, wording, priority, confidence in WORDINGS]
+        rules += [signature(label, keywords, wording.format(name=name), priority, confidence)
+                  for keywords, wording, priority, confidence in WORDINGS]
     return rules
 
 
 RULES = signatures()
-KEYWORDS = frozenset(rule.keyword for rule in RULES)
+KEYWORDS = frozenset().union(*(rule.keywords for rule in RULES))
 
 
 def detections(found: list[str], rules: list[Signature] = RULES) -> list[dict]:
@@ -126,7 +126,7 @@ def detections(found: list[str], rules: list[Signature] = RULES) -> list[dict]:
     if not held:
         return []
     text = " ".join(found)
-    hits = sorted(((match.start(), match.end(), rule) for rule in rules if rule.keyword in held
+    hits = sorted(((match.start(), match.end(), rule) for rule in rules if rule.keywords & held
                    for match in rule.pattern.finditer(text)), key=lambda hit: (hit[0], -hit[1], -hit[2].priority))
     kept: list[tuple[int, int, Signature]] = []
     open_hits: list[tuple[int, int, Signature]] = []  # those that reach past the current start

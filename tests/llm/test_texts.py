@@ -4,6 +4,7 @@ import base64
 import hashlib
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +35,11 @@ def prose(seed: int, count: int) -> str:
 # Invented contact details, none of them real; the card number is the usual test number.
 PERSONAL = ("Mail a.b@c-d.example.org, or x@y.zz@q.rr; é\U0001F600 call +1 (555) 010-9999 or 10.0.0.256 and 10.0.0.25 "
             "card 4111 1111 1111 1111 not 4111 1111 1111 1112 CC-BY; all rights\nreserved")
+LICENSE_TEXTS = [
+    ("distributed under the gpl v3", "gpl-3.0"), ("released under the terms of the mit license", "mit"), ("mit licence", "mit"),
+    ("isc license", "isc"), ("licensed under apache 2 0", "apache-2.0"), ("under the terms of the mpl 2 0", "mpl-2.0"),
+    ("spdx license identifier zlib", "zlib"),
+]
 ROWS = [
     (1, prose(1, 300), "en", "a", 1), (2, prose(1, 300), "en", "a", 1), (3, prose(1, 300) + " end", None, "a", 1),
     (4, prose(2, 200), "en", "b", None), (5, None, None, None, None), (6, "", "en", "b", 0), (7, " \n\t ", "en", "b", 3),
@@ -136,6 +142,15 @@ def test_licenses(docs, empty):
     assert licenses.license_notices(empty).count() == 0
 
 
+def test_license_keywords():
+    """Keywords only save time: rules that run on every text find the same."""
+    always = [replace(rule, keywords=licenses.KEYWORDS) for rule in licenses.RULES]
+    for text, label in LICENSE_TEXTS:
+        found = licenses.detections(text.split())
+        assert label in {notice["label"] for notice in found}, text
+        assert found == licenses.detections(text.split(), always)
+
+
 def test_repeated_spans(spark, empty):
     passage = prose(77, 60)
     rows = [(1, f"{prose(3, 27)} {passage}"), (2, f"{prose(4, 27)} {passage} {prose(6, 27)}"), (3, prose(8, 90)), (4, None), (5, "")]
