@@ -3,8 +3,8 @@
 Numbers, names and units become typed placeholders, so a question and its
 re-parameterised copy share their template.  Template windows of five words are
 joined by hash.  A shared template is a leak only if the slots agree: every
-value of the item must stand for one value in the document, and no two values
-for the same one.
+value of the item must stand for one value in the document.  Two values may
+stand for the same one, as when 2 and 5 hours both become 5.
 """
 
 from __future__ import annotations
@@ -90,7 +90,7 @@ def agreeing_windows(matches: list) -> int:
     for found in places.values():
         slots = {pair for match in found if match["item_slots"] and match["doc_slots"]
                  for pair in zip(match["item_slots"].split("\n"), match["doc_slots"].split("\n"))}
-        if len({item for item, _ in slots}) == len({value for _, value in slots}) == len(slots):
+        if len({item for item, _ in slots}) == len(slots):
             agreed |= {match["item_at"] for match in found}
     return len(agreed)
 

@@ -128,8 +128,8 @@ def test_benchmark_leaks(spark, docs, empty):
     mixed = item.replace("then Anna", "then Omar").replace("would Anna", "would Lena")
     benchmark = spark.createDataFrame([(1, item), (2, None), (None, "x")], "item_id long, text string")
     texts = docs.unionByName(spark.createDataFrame(
-        [(21, f"before {item} after"), (22, f"{prose(9, 20)} {same}"), (23, mixed)], "doc_id long, text string"), True)
-    assert {r["doc_id"] for r in benchmark_leaks.benchmark_leaks(texts, benchmark).collect()} == {21, 22}
+        [(21, f"before {item} after"), (22, f"{prose(9, 20)} {same}"), (23, mixed), (24, item.replace("2 hours", "5 hours"))], "doc_id long, text string"), True)
+    assert {r["doc_id"] for r in benchmark_leaks.benchmark_leaks(texts, benchmark).collect()} == {21, 22, 24}
     assert benchmark_leaks.benchmark_leaks(empty, benchmark).count() == 0
 
 
