@@ -4,13 +4,13 @@ Each random permutation of the shingles yields two signature values, its minimum
 and its maximum, so a signature needs half the hash evaluations and estimates
 similarity with less variance.  Runs of values form bands; documents that agree
 on a band are candidates.  With 24 bands of 5 values a pair at similarity 0.85
-misses every band with a probability below 1e-6.
+misses every band with a probability below 1e-6, one at 0.80 below 1e-4.
 
 Groups of copies may be very large, so pairs are never listed within a group:
 
 1. Equal sets fall together by digest and go on as one document.
-2. A document with over 15% of its shingles found in no other candidate cannot
-   reach 0.85 with any, so it leaves.  What remains of a group of edited copies
+2. A document with too many shingles found in no other candidate, over 15% for
+   a similarity of 0.85, cannot reach it with any, so it leaves.  What remains of a group of edited copies
    is close to the original.
 3. In each bucket everyone is compared with one pivot, the document with the
    smallest share of shingles of its own.
@@ -38,7 +38,6 @@ BANDS = 24
 BAND_VALUES = 5
 PERMUTATIONS = BANDS * BAND_VALUES // 2
 FACTORS = mixed(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
-SIMILAR = 85  # per cent
 BLOCK = 1_000
 
 
@@ -72,11 +71,11 @@ def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"id": batch["doc_id"], "found": [shingles(text).view(np.int64) for text in batch["text"]]})
 
 
-def similar(shared: Column, size: Column, other: Column) -> Column:
-    return 100 * shared >= SIMILAR * (size + other - shared)
+def similar(shared: Column, size: Column, other: Column, percent: int) -> Column:
+    return 100 * shared >= percent * (size + other - shared)
 
 
-def links_across(members: pd.DataFrame) -> pd.DataFrame:
+def links_across(members: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links between documents of different components in one block of a bucket."""
     sets = members["found"].to_list()
     sizes = np.array([len(s) for s in sets])
@@ -92,13 +91,13 @@ def links_across(members: pd.DataFrame) -> pd.DataFrame:
     # A pair across components always has a member outside the largest one.
     for i in np.flatnonzero(component != names[counts.argmax()]):
         most = np.minimum(common, common[i])
-        if not ((100 * most >= SIMILAR * (sizes + sizes[i] - most)) & (component != component[i])).any():
+        if not ((100 * most >= percent * (sizes + sizes[i] - most)) & (component != component[i])).any():
             continue
         own = codes[starts[i]:starts[i] + sizes[i]]
         mark[own] = 1
         shared = np.add.reduceat(mark[codes], starts)
         mark[own] = 0
-        for j in np.flatnonzero(100 * shared >= SIMILAR * (sizes + sizes[i] - shared)):
+        for j in np.flatnonzero(100 * shared >= percent * (sizes + sizes[i] - shared)):
             if component[j] != component[i]:
                 pairs.append((ids[i], ids[j]))
                 component = np.where(component == component[j], component[i], component)
@@ -111,7 +110,7 @@ def stored(table: DataFrame, label: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
-def confirmed_links(docs: DataFrame, representatives: DataFrame) -> DataFrame:
+def confirmed_links(docs: DataFrame, representatives: DataFrame, percent: int) -> DataFrame:
     """Enough links ``(a, b)`` between different sets to connect all that are similar."""
     members = representatives.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
@@ -125,7 +124,7 @@ def confirmed_links(docs: DataFrame, representatives: DataFrame) -> DataFrame:
            .groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
            .groupBy("id").agg(F.count("*").alias("own")))
     linkable = (sets.select("id", F.size("found").alias("size")).join(own, "id", "left").fillna(0, "own")
-                .where(100 * (F.col("size") - F.col("own")) >= SIMILAR * F.col("size"))
+                .where(100 * (F.col("size") - F.col("own")) >= percent * F.col("size"))
                 .select("id", (F.col("own") / F.col("size")).alias("share")))
     members = stored(members.join(linkable, "id"), "linkable")
 
@@ -135,7 +134,7 @@ def confirmed_links(docs: DataFrame, representatives: DataFrame) -> DataFrame:
     theirs = sets.select(F.col("id").alias("pivot"), F.col("found").alias("pivot_found"))
     overlap = F.size(F.array_intersect("found", "pivot_found"))
     links = stored(pairs.join(ours, "id").join(theirs, "pivot")
-                   .where(similar(overlap, F.size("found"), F.size("pivot_found")))
+                   .where(similar(overlap, F.size("found"), F.size("pivot_found"), percent))
                    .select(F.col("id").alias("a"), F.col("pivot").alias("b")), "links")
 
     labelled = (members.select("id", "bucket").join(connected_components(links), "id", "left")
@@ -153,15 +152,15 @@ def confirmed_links(docs: DataFrame, representatives: DataFrame) -> DataFrame:
     # partitions keeps Spark from merging small ones into a single task.
     tasks = 4 * default_partitions(docs.sparkSession)
     rest = stored(spread.join(ours, "id").repartition(tasks, "bucket", "i", "j")
-                  .groupBy("bucket", "i", "j").applyInPandas(links_across, "a long, b long"), "more-links")
+                  .groupBy("bucket", "i", "j").applyInPandas(lambda block: links_across(block, percent), "a long, b long"), "more-links")
     return links.union(rest)
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
-    Documents link at a Jaccard similarity of 0.85 or more between their sets
-    of five-word shingles; ``component_id`` is the smallest id reachable over
+    Documents link at a Jaccard similarity of ``percent`` or more between their
+    sets of five-word shingles; ``component_id`` is the smallest id reachable over
     links and ``kept`` marks that document.  Texts that are null or blank link
     with nothing.  Rows that share a ``doc_id`` count as one document; rows
     without one stay alone and are kept.  Other columns are ignored.
@@ -172,7 +171,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     classes = usable.groupBy("digest").agg(F.min("doc_id").alias("id"))
     first = usable.groupBy("digest").agg(F.min(F.struct("doc_id", "bands")).alias("first")).select("first.*")
-    components = connected_components(confirmed_links(docs, first))
+    components = connected_components(confirmed_links(docs, first, percent))
     named = classes.join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     empty = F.col("n_shingles") == 0
     return (salted_join(docs.sparkSession, signed.drop("bands"), named, "digest", "left")
@@ -181,9 +180,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, columns unchanged."""
-    dropped = near_duplicate_groups(docs).where("not kept").select("doc_id")
+    dropped = near_duplicate_groups(docs, percent).where("not kept").select("doc_id")
     return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 

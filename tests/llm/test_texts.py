@@ -79,6 +79,15 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_near_duplicates_at_80_per_cent(spark):
+    # 100 shingles each, of which 90 are shared: a similarity of 90 / 110.
+    text = [f"word{i}" for i in range(104)]
+    rows = [(1, " ".join(text)), (2, " ".join(text[:94] + [f"other{i}" for i in range(10)]))]
+    pair = spark.createDataFrame(rows, "doc_id long, text string")
+    assert near_duplicates.near_duplicate_groups(pair, 85).where("kept").count() == 2
+    assert [r["doc_id"] for r in near_duplicates.drop_near_duplicates(pair).collect()] == [1]
+
+
 def test_quality_rules(docs, empty):
     for row in quality_rules.score(docs).collect():
         text = next(r[1] for r in ROWS if r[0] == row["doc_id"]) or ""
