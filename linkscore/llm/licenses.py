@@ -79,6 +79,114 @@ NAMES = """
     cc-by-nc-nd-4.0: (cc by nc nd|creative commons attribution non ?commercial no ?deriv(ative)?s) 4 0
 """
 
+# Titles and characteristic clauses of the license texts themselves, in words without punctuation.
+CLAUSES = """
+    mit: permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
+    mit: permission is hereby granted free of charge
+    mit: the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software
+    mit-0: permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so the software is provided as is
+    x11: shall not be used in advertising or otherwise to promote the sale use or other dealings in this software without prior written authorization
+    apache-1.0: redistributions of any form whatsoever must retain the following acknowledgment this product includes software developed by the apache group
+    apache-1.1: the apache software license version 1 1
+    apache-1.1: this product includes software developed by the apache software foundation http www apache org
+    apache-1.1: products derived from this software may not be called apache
+    apache-2.0: apache license version 2 0 january 2004
+    apache-2.0: apache license version 2 0
+    apache-2.0: www apache org licenses license 2 0
+    apache-2.0: terms and conditions for use reproduction and distribution
+    apache-2.0: each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license
+    apache-2.0: you must cause any modified files to carry prominent notices stating that you changed the files
+    apache-2.0: unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis
+    bsd: redistribution and use in source and binary forms with or without modification are permitted
+    bsd: redistribution and use in source and binary forms
+    bsd: redistributions of source code must retain the above copyright notice
+    bsd: redistributions in binary form must reproduce the above copyright notice
+    bsd-3-clause: may be used to endorse or promote products derived from this software without specific prior written permission
+    bsd-4-clause: all advertising materials mentioning features or use of this software must display the following acknowledgement
+    isc: permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies
+    isc: permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies
+    0bsd: permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software is provided as is
+    hpnd: permission to use copy modify and distribute this software and its documentation for any purpose and without fee is hereby granted
+    zlib: this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software
+    zlib: the origin of this software must not be misrepresented you must not claim that you wrote the original software
+    zlib: altered source versions must be plainly marked as such and must not be misrepresented as being the original software
+    gpl-1.0: gnu general public license version 1 february 1989
+    gpl-2.0: gnu general public license version 2 june 1991
+    gpl-3.0: gnu general public license version 3 29 june 2007
+    gpl-3.0: the gnu general public license is a free copyleft license for software and other kinds of works
+    lgpl-2.0: gnu library general public license version 2 june 1991
+    lgpl-2.1: gnu lesser general public license version 2 1 february 1999
+    lgpl-2.1: either version 2 1 of the license or at your option any later version
+    lgpl-2.1: this is the first released version of the lesser gpl it also counts as the successor of the gnu library public license
+    lgpl-3.0: gnu lesser general public license version 3 29 june 2007
+    lgpl-3.0: this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu general public license
+    agpl-3.0: gnu affero general public license version 3 19 november 2007
+    agpl-3.0: remote network interaction use with the gnu general public license
+    gfdl-1.1: gnu free documentation license version 1 1 march 2000
+    gfdl-1.2: gnu free documentation license version 1 2 november 2002
+    gfdl-1.3: gnu free documentation license version 1 3 3 november 2008
+    gfdl: with no invariant sections no front cover texts and no back cover texts
+    mpl-1.0: mozilla public license version 1 0
+    mpl-1.1: mozilla public license version 1 1
+    mpl-1.1: the contents of this file are subject to the mozilla public license version 1 1
+    mpl-2.0: mozilla public license version 2 0
+    mpl-2.0: this source code form is subject to the terms of the mozilla public license v 2 0
+    mpl-2.0: if a copy of the mpl was not distributed with this file you can obtain one at
+    epl-1.0: eclipse public license v 1 0
+    epl-1.0: the accompanying program is provided under the terms of this eclipse public license
+    epl-2.0: eclipse public license v 2 0
+    cpl-1.0: the accompanying program is provided under the terms of this common public license
+    cddl-1.0: common development and distribution license cddl version 1 0
+    cddl-1.1: common development and distribution license cddl version 1 1
+    artistic-1.0: the intent of this document is to state the conditions under which a package may be copied such that the copyright holder maintains some semblance of artistic control
+    artistic-2.0: this license establishes the terms under which a given free software package may be copied modified distributed and or redistributed
+    bsl-1.0: boost software license version 1 0 august 17th 2003
+    bsl-1.0: permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license
+    busl-1.1: the licensor hereby grants you the right to copy modify create derivative works redistribute and make non production use of the licensed work
+    sspl-1.0: server side public license version 1 october 16 2018
+    elastic-2.0: you may not provide the software to third parties as a hosted or managed service
+    eupl-1.1: european union public licence v 1 1
+    eupl-1.2: european union public licence v 1 2
+    cecill-2.1: contrat de licence de logiciel libre cecill
+    cecill-2.1: cecill free software license agreement
+    ms-rl: reciprocal grants for any file you distribute that contains code from the software
+    ofl-1.1: sil open font license version 1 1 26 february 2007
+    ofl-1.1: the goals of the open font license ofl are to stimulate worldwide development of collaborative font projects
+    ofl-1.1: permission is hereby granted free of charge to any person obtaining a copy of the font software
+    unicode: permission is hereby granted free of charge to any person obtaining a copy of the unicode data files
+    python-2.0: python software foundation license version 2
+    php-3.01: the php license version 3 01
+    postgresql: permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted
+    openssl: this product includes software developed by the openssl project for use in the openssl toolkit
+    ncsa: permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal with the software without restriction
+    unlicense: this is free and unencumbered software released into the public domain
+    unlicense: anyone is free to copy modify publish use compile sell or distribute this software
+    wtfpl: do what the fuck you want to public license
+    wtfpl: you just do what the fuck you want to
+    beerware: if we meet some day and you think this stuff is worth it you can buy me a beer in return
+    json: the software shall be used for good not evil
+    cc0-1.0: cc0 1 0 universal
+    cc0-1.0: has waived all copyright and related or neighboring rights
+    cc0-1.0: creativecommons org publicdomain zero 1 0
+    cc-by-3.0: creativecommons org licenses by 3 0
+    cc-by-4.0: creativecommons org licenses by 4 0
+    cc-by-4.0: attribution 4 0 international
+    cc-by-sa-3.0: creativecommons org licenses by sa 3 0
+    cc-by-sa-4.0: creativecommons org licenses by sa 4 0
+    cc-by-sa-4.0: attribution sharealike 4 0 international
+    cc-by-nc-4.0: creativecommons org licenses by nc 4 0
+    cc-by-nc-4.0: attribution noncommercial 4 0 international
+    cc-by-nd-4.0: creativecommons org licenses by nd 4 0
+    cc-by-nd-4.0: attribution noderivatives 4 0 international
+    cc-by-nc-sa-4.0: creativecommons org licenses by nc sa 4 0
+    cc-by-nc-sa-4.0: attribution noncommercial sharealike 4 0 international
+    cc-by-nc-nd-4.0: creativecommons org licenses by nc nd 4 0
+    cc-by-nc-nd-4.0: attribution noncommercial noderivatives 4 0 international
+    odbl-1.0: open database license odbl v1 0
+    odc-by-1.0: open data commons attribution license odc by v1 0
+    pddl-1.0: open data commons public domain dedication and license
+"""
+
 # How a notice uses a name: keywords, one of which every match holds, wording, priority, confidence.
 WORDINGS = (
     ("spdx", "spdx license identifier ({name})", 4, 1.0),
@@ -107,12 +215,16 @@ def signature(label: str, keywords: str, words: str, priority: int, confidence:
 
 
 def signatures() -> list[Signature]:
-    """All rules: the fixed phrases, and every license name in every wording."""
+    """All rules: the fixed phrases, every license name in every wording, and the clauses of license texts."""
     rules = [signature(label, phrase.split()[0], phrase, 1, 0.5, base=True) for phrase, label in PHRASES.items()]
     for line in NAMES.strip().splitlines():
         label, name = line.strip().split(": ")
         rules += [signature(label, keywords, wording.format(name=name), priority, confidence)
                   for keywords, wording, priority, confidence in WORDINGS]
+    for line in CLAUSES.strip().splitlines():
+        label, clause = line.strip().split(": ")
+        # The longest word of a clause is seldom a common one.
+        rules.append(signature(label, max(clause.split(), key=len), clause, 3, 0.9))
     return rules
 
 

@@ -38,7 +38,9 @@ PERSONAL = ("Mail a.b@c-d.example.org, or x@y.zz@q.rr; é\U0001F600 call +1 (555
 LICENSE_TEXTS = [
     ("distributed under the gpl v3", "gpl-3.0"), ("released under the terms of the mit license", "mit"), ("mit licence", "mit"),
     ("isc license", "isc"), ("licensed under apache 2 0", "apache-2.0"), ("under the terms of the mpl 2 0", "mpl-2.0"),
-    ("spdx license identifier zlib", "zlib"),
+    ("spdx license identifier zlib", "zlib"), ("permission is hereby granted free of charge to any person", "mit"),
+    ("redistribution and use in source and binary forms with or without modification", "bsd"),
+    ("apache license version 2 0 january 2004", "apache-2.0"),
 ]
 ROWS = [
     (1, prose(1, 300), "en", "a", 1), (2, prose(1, 300), "en", "a", 1), (3, prose(1, 300) + " end", None, "a", 1),
