@@ -1,8 +1,8 @@
 """Benchmark items inside documents, also with other numbers, names or units.
 
 Numbers, names and units become typed placeholders, so a question and its
-re-parameterised copy share their template.  Template windows of five words are
-joined by hash.  A shared template is a leak only if the slots agree: every
+re-parameterised copy share their template.  Template windows of five words, or
+of a shorter item's length, are joined by hash.  A shared template is a leak only if the slots agree: every
 value of the item must stand for one value in the document.  Two values may
 stand for the same one, as when 2 and 5 hours both become 5.
 """
@@ -12,11 +12,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscore.llm.hashing import window_hashes, word_hashes
+from linkscore.llm.words import words
 from linkscore.session import scratch_path
 from linkscore.sources.tables import read_table
 
@@ -37,6 +39,8 @@ SLOTS = re.compile(
     r"|(?<![A-Z])(?<!\S.)\S*?(?P<end>(?=[.,;:!?]?(?:\s|$)))"
     r"(?P<unit>[ \t-\r](?:" + "|".join(UNITS) + r")(?![^\s.,;:!?]))?)")
 
+FIRST_WORD = re.compile(r"^[A-Z][^\s.,;:!?]*")
+
 
 def template(text: str | None) -> str:
     """``text`` with every number, unit and mid-sentence capitalised word as a placeholder."""
@@ -52,32 +56,68 @@ def ascii_words(text: str) -> list[str]:
     return [word for word in text.translate({9: 32, 10: 32, 11: 32, 12: 32, 13: 32}).split(" ") if word]
 
 
-def slot_values(text: str, shape: str, windows: int) -> list[str | None]:
-    """For each window the words that its placeholders stand for, one per line; null without placeholders."""
+def slot_values(words: list[str], forms: list[str], size: int, windows: int) -> list[str | None]:
+    """For each window the words that its placeholders stand for, last first, one per line; null without placeholders."""
     values: list[str | None] = [None] * windows
-    if shape != text:
-        for at, (word, form) in enumerate(zip(ascii_words(text), ascii_words(shape))):
+    if words is not forms:
+        for at, (word, form) in enumerate(zip(words, forms)):
             if word != form:
-                for window in range(max(0, at - WINDOW + 1), min(at + 1, windows)):
+                for window in range(max(0, at - size + 1), min(at + 1, windows)):
                     values[window] = word.strip(".,;:!?") + ("" if values[window] is None else "\n" + values[window])
     return values
 
 
-def template_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        texts = batch["text"].to_list()
-        shapes = [template(text) for text in texts]
-        windows = [window_hashes(word_hashes(shape), WINDOW).astype("int64") for shape in shapes]
-        yield pd.DataFrame({"id": batch["id"].astype("Int64"), "windows": windows,
-                            "slots": [slot_values(*row) for row in zip(texts, shapes, map(len, windows))]})
+def template_windows(text: str, sizes: list[int], item: bool) -> tuple[np.ndarray, np.ndarray, list[str | None]]:
+    """Places, hashes and slot values of the template windows of ``text`` in all ``sizes``.
+
+    A capitalised word at the start of a sentence may be a name or not, and the
+    same word after a heading counts as one.  So a window that begins with such
+    a word is given twice, with the word and with a placeholder.
 
+    In a short ``item`` that word must be the same in a document, and so must
+    every value if fewer than two words are no placeholders.  Such values are
+    marked by ``=``.
+    """
+    shape = template(text)
+    hashes, forms = word_hashes(shape), ascii_words(shape)
+    words = forms if shape == text else ascii_words(text)
+    if item:
+        sizes = [min(WINDOW, len(forms))]
+    capitals = np.array([at for at, form in enumerate(forms) if "A" <= form[0] <= "Z"], int)
+    names = word_hashes(" ".join(FIRST_WORD.sub("<name>", forms[at]) for at in capitals))
+    places, windows, slots = [np.empty(0, int)], [np.empty(0, np.uint64)], []
+    for size in sizes:
+        if not 0 < size <= len(forms):
+            continue
+        plain = window_hashes(hashes, size)
+        values = slot_values(words, forms, size, len(plain))
+        short = item and size < WINDOW
+        if short and sum(not form.startswith("<") for form in forms) < 2:
+            values = [value and "=" + value.replace("\n", "\n=") for value in values]
+        starts = capitals[capitals < len(plain)]
+        places += [np.arange(len(plain)), starts]
+        windows.append(plain)
+        if len(starts):
+            named = np.column_stack([names[:len(starts)], *[hashes[starts + k] for k in range(1, size)]])
+            windows.append(window_hashes(named.ravel(), size)[::size])
+        slots += values + [("" if values[at] is None else values[at] + "\n") + "=" * short + words[at].strip(".,;:!?") for at in starts]
+    return np.concatenate(places), np.concatenate(windows).astype("int64"), slots
+
+
+def windows_of(table: DataFrame, name: str, sizes: list[int]) -> DataFrame:
+    """One row per template window: ``window``, and ``<name>_id``, ``<name>_at`` and ``<name>_slots``.
+
+    Benchmark items shorter than a window are one window of their own length.
+    """
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            places, windows, slots = zip(*[template_windows(text, sizes, name == "item") for text in batch["text"]]) if len(batch) else ((), (), ())
+            yield pd.DataFrame({"id": batch["id"].astype("Int64"), "places": places, "windows": windows, "slots": slots})
 
-def windows_of(table: DataFrame, name: str) -> DataFrame:
-    """One row per template window: ``window``, and ``<name>_id``, ``<name>_at`` and ``<name>_slots``."""
     found = table.select(F.col(f"{name}_id").alias("id"), "text").mapInPandas(
-        template_windows, "id long, windows array<long>, slots array<string>")
-    return found.select("id", F.posexplode(F.arrays_zip("windows", "slots")).alias("at", "w")).select(
-        F.col("id").alias(f"{name}_id"), F.col("at").alias(f"{name}_at"),
+        find, "id long, places array<int>, windows array<long>, slots array<string>")
+    return found.select("id", F.explode(F.arrays_zip("places", "windows", "slots")).alias("w")).select(
+        F.col("id").alias(f"{name}_id"), F.col("w.places").alias(f"{name}_at"),
         F.col("w.windows").alias("window"), F.col("w.slots").alias(f"{name}_slots"))
 
 
@@ -90,7 +130,8 @@ def agreeing_windows(matches: list) -> int:
     for found in places.values():
         slots = {pair for match in found if match["item_slots"] and match["doc_slots"]
                  for pair in zip(match["item_slots"].split("\n"), match["doc_slots"].split("\n"))}
-        if len({item for item, _ in slots}) == len(slots):
+        same = all(item[1:] == value for item, value in slots if item.startswith("="))
+        if same and len({item for item, _ in slots}) == len(slots):
             agreed |= {match["item_at"] for match in found}
     return len(agreed)
 
@@ -111,14 +152,17 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     benchmark = benchmark.select("item_id", "text").where("item_id is not null and text is not null")
     path = scratch_path(spark, "benchmark-windows")
-    windows_of(benchmark.dropDuplicates(["item_id"]), "item").write.parquet(path)
+    benchmark = benchmark.dropDuplicates(["item_id"])
+    windows_of(benchmark, "item", [WINDOW]).write.parquet(path)
     items = spark.read.parquet(path)
     small = items.count() <= BROADCAST_WINDOWS
+    length = F.size(words(F.col("text")))
+    short = [row[0] for row in benchmark.select(length.alias("n")).where(f"n > 0 and n < {WINDOW}").distinct().collect()]
     match = F.struct("doc_at", "item_at", "doc_slots", "item_slots")
-    found = (windows_of(docs, "doc").join(F.broadcast(items) if small else items, "window")
+    found = (windows_of(docs, "doc", [WINDOW, *short]).join(F.broadcast(items) if small else items, "window")
              .groupBy("doc_id", "item_id")
              .agg(F.countDistinct("item_at").alias("n"), F.collect_set(match).alias("matches")))
-    sizes = items.groupBy("item_id").agg(F.count("*").alias("item_windows"))
+    sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("item_windows"))
     enough = lambda count: F.col(count) >= CONTAINED * F.col("item_windows")
     return (found.join(sizes, "item_id").where(enough("n")).drop("n")
             .select("doc_id", "item_id", "item_windows", "matches")

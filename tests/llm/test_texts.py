@@ -144,6 +144,15 @@ def test_benchmark_leaks(spark, docs, empty):
     assert benchmark_leaks.benchmark_leaks(empty, benchmark).count() == 0
 
 
+def test_short_benchmark_items(spark):
+    items = [(1, "Solve 3x = 12."), (2, "What is the capital of France?"), (3, "Anna has 3 apples and eats 1."), (4, "Define inertia")]
+    texts = [(1, "Exercises\nSolve 3x = 12. Then rest."), (2, "so solve 5x = 20. Then rest."), (3, "Geography quiz\nWhat is the capital of France? Paris"),
+             (4, "We begin. Omar has 5 apples and eats 2. Good"), (5, "Terms\nDefine inertia here"), (6, "then The inertia of it"), (7, "the capital of France is Paris")]
+    found = benchmark_leaks.benchmark_leaks(spark.createDataFrame(texts, "doc_id long, text string"),
+                                            spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (2, 1), (3, 2), (4, 3), (5, 4)}
+
+
 def test_licenses(docs, empty):
     notices = {r["doc_id"]: r for r in licenses.license_notices(docs).collect()}
     assert {n["label"] for n in notices[10]["notices"] if n["base"]} == {"cc-by", "reserved"}
