@@ -24,6 +24,7 @@ from linkscore.sources.tables import read_table
 TRAINING_ROWS = 10_000
 TELLING_WORDS = 200
 STEPS = 25
+BLOCK_WORDS = 2_000
 
 SYMBOL = np.array([32 < i < 128 and not chr(i).isalnum() and chr(i) not in ".,;:'\"-()" for i in range(256)])
 CAPITAL = np.array([65 <= i < 91 for i in range(256)])
@@ -33,9 +34,11 @@ def style(text: str | None) -> np.ndarray:
     """Symbols and capitals per byte, repeated neighbours, distinct words and length."""
     data, words = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8), word_hashes(text)
     n = max(len(words), 1)
+    # Long texts repeat words anyway, so distinct ones are counted block by block.
+    distinct = sum(len(np.unique(words[at:at + BLOCK_WORDS])) for at in range(0, len(words), BLOCK_WORDS))
     symbols, capitals = SYMBOL[data].sum() / max(len(data), 1), CAPITAL[data].sum() / max(len(data), 1)
     return np.array([min(symbols, 0.1) * 10, min(capitals, 0.2) * 5, (words[1:] == words[:-1]).sum() / n,
-                     len(np.unique(words[:2000])) / min(n, 2000), min(np.log1p(len(words)), 4) / 4])
+                     distinct / n, min(np.log1p(len(words)), 4) / 4])
 
 
 def text_classifier(sample: pd.DataFrame) -> Callable[[str | None], float]:

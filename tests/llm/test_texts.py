@@ -216,6 +216,12 @@ def test_rare_language(spark, monkeypatch):
     assert [r["language"] for r in found] == ["xx"] * 3
 
 
+def test_style_of_whole_text():
+    clean = " ".join(f"word{i}" for i in range(2000))
+    assert quality_model.style(clean)[3] == 1
+    assert quality_model.style(clean + " buy now" * 3000)[3] < 0.3
+
+
 def test_models_on_held_out_rows(spark, data_dir):
     """Languages and quality of the test tables, by rows that taught nothing or little."""
     folder = f"{data_dir}/sf0.01"
