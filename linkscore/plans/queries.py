@@ -43,6 +43,13 @@ def _count_ids(edges: DataFrame) -> int:
     return _vertex_ids(edges).count()
 
 
+def _vertex_set(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
+    """The vertex set and its size, from one pass over the edges."""
+    first = materialise(spark, vertices.first_appearances(tables.edge_rows(spark, tables_dir)), "vertices")
+    n = first.count()
+    return vertices.with_range(first, n), n
+
+
 def _saved(spark: SparkSession, tables_dir: str, round_no: int = SAVED_ROUND) -> DataFrame:
     return tables.rank_vector(spark, tables_dir, round_no)
 
@@ -347,8 +354,7 @@ def rank_round_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vertex_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vertex with its first appearance and in-range flag."""
-    edges = tables.edge_rows(spark, tables_dir)
-    return vertices.vertex_set(edges, _count_ids(edges))
+    return _vertex_set(spark, tables_dir)[0]
 
 
 def capacity_check(spark: SparkSession, tables_dir: str,
@@ -365,9 +371,7 @@ def free_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vertex_slot_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moved ids paired with the lowest free slots in first-appearance order."""
-    edges = tables.edge_rows(spark, tables_dir)
-    return vertices.vertex_slot_map(spark, vertices.vertex_set(edges, _count_ids(edges)),
-                                    _count_ids(edges))
+    return vertices.vertex_slot_map(spark, *_vertex_set(spark, tables_dir))
 
 
 def edge_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
