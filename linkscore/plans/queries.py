@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkscore.operators import adjacency, degrees, matrix, quality, ranks, vertices
-from linkscore.plans import derived, jobs, scores
+from linkscore.plans import derived, jobs, scores, structure
 from linkscore.plans.ranking import RankOptions, link_rank as rank_table, materialise
 from linkscore.session import default_partitions, scratch_path
 from linkscore.sources import edge_text, rank_text, tables
@@ -420,6 +420,32 @@ def no_in_link_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return degrees.no_in_link(tables.edges(spark, tables_dir))
 
 
+def link_bow_tie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every vertex lies around the strongly connected core."""
+    return structure.bow_tie(spark, tables.edge_rows(spark, tables_dir))
+
+
+def vertex_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triangles around every vertex and how closely its neighbours are linked."""
+    return structure.vertex_clustering(spark, tables.edge_rows(spark, tables_dir))
+
+
+def link_reach(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    """How many vertices each one reaches within 1 to ``k`` links."""
+    return structure.link_reach(spark, tables.edge_rows(spark, tables_dir), k)
+
+
+def core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep every vertex sits in the densely linked part of the graph."""
+    return structure.core_numbers(spark, tables.edge_rows(spark, tables_dir))
+
+
+def connecting_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The links that first connected the graph."""
+    edges = tables.delivered_edges(spark, tables_dir).where("src is not null and dst is not null")
+    return structure.connecting_links(spark, edges)
+
+
 def self_loops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return degrees.self_loops(tables.edges(spark, tables_dir))
 

@@ -337,6 +337,16 @@ REFERENCE_SQL: dict[str, str] = {
                       "10876::BIGINT AS capacity, count(*) <= 10876 AS fits FROM v",
     "free_slots": f"WITH {EDGES_CTE}, {VERTICES_CTE}\nSELECT r.range AS slot FROM range((SELECT count(*) FROM v)) r "
                   "WHERE r.range NOT IN (SELECT id FROM v)",
+    "vertex_clustering": f"""WITH {EDGES_CTE}, {VERTICES_CTE},
+near AS MATERIALIZED (
+  SELECT src AS a, dst AS b FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+counts AS (SELECT a AS id, count(*) AS neighbours FROM near GROUP BY a),
+linked AS (
+  SELECT x.a AS id, count(*) AS triangles
+  FROM near x JOIN near y ON y.a = x.a AND x.b < y.b JOIN near z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT v.id, coalesce(neighbours, 0)::BIGINT AS neighbours, coalesce(triangles, 0)::BIGINT AS triangles,
+       CASE WHEN neighbours > 1 THEN coalesce(triangles, 0) / (neighbours * (neighbours - 1) / 2) END AS clustering
+FROM v LEFT JOIN counts ON counts.id = v.id LEFT JOIN linked ON linked.id = v.id""",
     "vertex_slot_map": f"WITH {EDGES_CTE}, {VERTICES_CTE},\n"
                        "ends AS (SELECT src AS id, 2 * seq AS pos FROM edges UNION ALL SELECT dst, 2 * seq + 1 FROM edges),\n"
                        "seen AS (SELECT id, min(pos) AS pos FROM ends GROUP BY id),\n"
