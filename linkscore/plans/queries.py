@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkscore.operators import adjacency, degrees, matrix, quality, ranks, vertices
-from linkscore.plans import derived, jobs, scores, structure
+from linkscore.plans import derived, jobs, scores, structure, topics
 from linkscore.plans.ranking import RankOptions, link_rank as rank_table, materialise
 from linkscore.session import default_partitions, scratch_path
 from linkscore.sources import edge_text, rank_text, tables
@@ -334,6 +334,12 @@ def leak_redistribute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranks.leak_redistribute(filled, filled.count())
 
 
+def topic_link_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One ranking per topic, as seen from the vertices picked for it."""
+    seeds = tables.read_table(spark, tables_dir, "topic_seeds")
+    return topics.topic_link_rank(spark, _edges(spark, tables_dir), seeds)
+
+
 def rank_round_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank changes between the two latest saved rounds, for ids in both."""
     saves = tables.rank_saves(spark, tables_dir)
