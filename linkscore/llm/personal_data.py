@@ -221,9 +221,9 @@ def sanitise(docs: DataFrame) -> DataFrame:
     spans = with_spans(docs).dropDuplicates(["row_key"]).select(
         F.col("row_key").alias("masked_key"), F.concat("spans", "terms").alias("masked_spans")).where(F.size("masked_spans") > 0)
     key = F.xxhash64("doc_id", F.coalesce(F.col("text"), F.lit("")))
-    joined = docs.join(spans.hint("merge"), key == F.col("masked_key"), "left")
-    text = F.when(F.col("masked_spans").isNull(), F.col("text")).otherwise(masked(F.col("text"), F.col("masked_spans")))
-    return joined.withColumn("text", text).select(*docs.columns)
+    joined = docs.join(spans.hint("merge"), key == spans["masked_key"], "left")
+    text = F.when(spans["masked_spans"].isNull(), docs["text"]).otherwise(masked(docs["text"], spans["masked_spans"]))
+    return joined.select(*[text.alias(name) if name == "text" else docs[name] for name in docs.columns])
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,7 +62,7 @@ def text_classifier(sample: pd.DataFrame) -> Callable[[str | None], float]:
     def features(text: str | None) -> np.ndarray:
         return np.concatenate(([1.0], style(text), np.isin(telling, word_hashes(text, LETTER_VALUES))))
 
-    rows = np.array([features(text) for text in sample["text"]]).reshape(len(good), -1)
+    rows = np.array([features(text) for text in sample["text"]]).reshape(len(good), 6 + len(telling))
     weights = np.zeros(6 + len(telling))
     if len(good):
         penalty = np.diag([1e-6] + [0.1] * (len(weights) - 1))
@@ -102,8 +102,9 @@ def quality(docs: DataFrame, labels: DataFrame, sites: DataFrame) -> DataFrame:
 
     ``labels(doc_id, quality, toxic)`` calls a document good if its quality is
     1 and it is not toxic; labels that are null or name no document are left
-    out.  A site without labels has the corpus share.  ``kept`` means a score of
-    a half or more.
+    out.  A site without labels has the corpus share; without any labels all
+    scores are a half.  ``kept`` means a score of a half or more.  Repeated rows
+    each get their row, and a null text counts as empty.
     """
     spark = docs.sparkSession
     good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("double")
