@@ -374,6 +374,14 @@ FROM v LEFT JOIN counts ON counts.id = v.id LEFT JOIN linked ON linked.id = v.id
                           "FROM d GROUP BY round",
     "edge_upsert": "SELECT DISTINCT seq, src, dst, seen_at FROM link_edges",
     "edge_stream_ingest": "SELECT DISTINCT seq, src, dst, seen_at FROM link_edges",
+    "link_bursts": """WITH e AS (
+  SELECT DISTINCT seq, src, dst, seen_at FROM link_edges WHERE src IS NOT NULL AND dst IS NOT NULL AND seen_at IS NOT NULL),
+marked AS (
+  SELECT *, coalesce(seen_at - lag(seen_at) OVER (PARTITION BY src ORDER BY seen_at, seq) >= INTERVAL 6 HOUR, true) AS opens FROM e),
+numbered AS (
+  SELECT *, sum(opens::INT) OVER (PARTITION BY src ORDER BY seen_at, seq ROWS UNBOUNDED PRECEDING) AS burst FROM marked)
+SELECT src, min(seen_at) AS started_at, max(seen_at) AS ended_at, count(*) AS links, count(DISTINCT dst) AS targets
+FROM numbered GROUP BY src, burst""",
     "degree_stream": f"WITH {EDGES_CTE}, {VERTICES_CTE}, {DEGREES_CTE}\nSELECT id, out_degree, in_degree FROM deg",
     "late_edges": "WITH d AS (SELECT DISTINCT seq, src, dst, seen_at FROM link_edges),\n"
                   "m AS (SELECT *, max(seen_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM d)\n"
