@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscore.llm.hashing import BASE, mixed, word_hashes
-from linkscore.session import scratch_path
+from linkscore.operators.skew import SALT, hot_keys_from_counts, replicate_rows, salt_rows
+from linkscore.session import default_partitions, scratch_path
 from linkscore.sources.tables import read_table
 
 RUN = 3
@@ -120,9 +121,18 @@ def drop_repeated_spans(docs: DataFrame) -> DataFrame:
     (docs.mapInPandas(hashed_runs, "row_key long, doc_id long, runs array<long>")
      .select("row_key", "doc_id", F.posexplode("runs").alias("at", "run")).write.parquet(path))
     runs = spark.read.parquet(path)
-    repeated = (runs.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "row_key", "at")).alias("first"))
-                .where("n > 1").select("run", "first"))
-    later = (runs.join(repeated, "run").where(F.struct("doc_id", "row_key", "at") != F.col("first"))
+    # Most runs occur once.  They are left out by their hashes alone, before anything else is shuffled.
+    path = scratch_path(spark, "repeated-runs")
+    runs.groupBy("run").count().where("count > 1").write.parquet(path)
+    repeated = spark.read.parquet(path)
+    hot = hot_keys_from_counts(spark, repeated, ["run"], runs.count(), default_partitions(spark))
+    path = scratch_path(spark, "repeats")
+    (salt_rows(runs, hot, ["row_key", "at"]).join(replicate_rows(repeated.select("run"), hot).hint("merge"), ["run", SALT])
+     .write.parquet(path))
+    repeats = spark.read.parquet(path)
+    first = repeats.groupBy("run").agg(F.min(F.struct("doc_id", "row_key", "at")).alias("first"))
+    later = (repeats.join(replicate_rows(first, hot).hint("merge"), ["run", SALT])
+             .where(F.struct("doc_id", "row_key", "at") != F.col("first"))
              .groupBy("row_key").agg(F.collect_set("at").alias("repeated")))
     return docs.join(later.hint("merge"), "row_key", "left").select("doc_id", "text", "repeated").mapInPandas(
         cut, "doc_id long, text string, removed_words long")
