@@ -53,7 +53,9 @@ def template(text: str | None) -> str:
 
 
 def ascii_words(text: str) -> list[str]:
-    return [word for word in text.translate({9: 32, 10: 32, 11: 32, 12: 32, 13: 32}).split(" ") if word]
+    for blank in "\t\n\v\f\r":
+        text = text.replace(blank, " ")
+    return [word for word in text.split(" ") if word]
 
 
 def slot_values(words: list[str], forms: list[str], size: int, windows: int) -> list[str | None]:
@@ -67,7 +69,7 @@ def slot_values(words: list[str], forms: list[str], size: int, windows: int) ->
     return values
 
 
-def template_windows(text: str, sizes: list[int], item: bool) -> tuple[np.ndarray, np.ndarray, list[str | None]]:
+def template_windows(text: str, sizes: list[int], item: bool, with_slots: bool) -> tuple[np.ndarray, np.ndarray, list[str | None]]:
     """Places, hashes and slot values of the template windows of ``text`` in all ``sizes``.
 
     A capitalised word at the start of a sentence may be a name or not, and the
@@ -76,11 +78,11 @@ def template_windows(text: str, sizes: list[int], item: bool) -> tuple[np.ndarra
 
     In a short ``item`` that word must be the same in a document, and so must
     every value if fewer than two words are no placeholders.  Such values are
-    marked by ``=``.
+    marked by ``=``.  Without ``with_slots`` there are no values.
     """
     shape = template(text)
     hashes, forms = word_hashes(shape), ascii_words(shape)
-    words = forms if shape == text else ascii_words(text)
+    words = forms if shape == text or not with_slots else ascii_words(text)
     if item:
         sizes = [min(WINDOW, len(forms))]
     capitals = np.array([at for at, form in enumerate(forms) if "A" <= form[0] <= "Z"], int)
@@ -90,28 +92,31 @@ def template_windows(text: str, sizes: list[int], item: bool) -> tuple[np.ndarra
         if not 0 < size <= len(forms):
             continue
         plain = window_hashes(hashes, size)
-        values = slot_values(words, forms, size, len(plain))
-        short = item and size < WINDOW
-        if short and sum(not form.startswith("<") for form in forms) < 2:
-            values = [value and "=" + value.replace("\n", "\n=") for value in values]
         starts = capitals[capitals < len(plain)]
         places += [np.arange(len(plain)), starts]
         windows.append(plain)
         if len(starts):
             named = np.column_stack([names[:len(starts)], *[hashes[starts + k] for k in range(1, size)]])
             windows.append(window_hashes(named.ravel(), size)[::size])
+        if not with_slots:
+            continue
+        values, short = slot_values(words, forms, size, len(plain)), item and size < WINDOW
+        if short and sum(not form.startswith("<") for form in forms) < 2:
+            values = [value and "=" + value.replace("\n", "\n=") for value in values]
         slots += values + [("" if values[at] is None else values[at] + "\n") + "=" * short + words[at].strip(".,;:!?") for at in starts]
     return np.concatenate(places), np.concatenate(windows).astype("int64"), slots
 
 
-def windows_of(table: DataFrame, name: str, sizes: list[int]) -> DataFrame:
+def windows_of(table: DataFrame, name: str, sizes: list[int], with_slots: bool = True) -> DataFrame:
     """One row per template window: ``window``, and ``<name>_id``, ``<name>_at`` and ``<name>_slots``.
 
+    Without ``with_slots`` the last column is null, which takes far less time.
+
     Benchmark items shorter than a window are one window of their own length.
     """
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            places, windows, slots = zip(*[template_windows(text, sizes, name == "item") for text in batch["text"]]) if len(batch) else ((), (), ())
+            places, windows, slots = zip(*[template_windows(text, sizes, name == "item", with_slots) for text in batch["text"]]) if len(batch) else ((), (), ())
             yield pd.DataFrame({"id": batch["id"].astype("Int64"), "places": places, "windows": windows, "slots": slots})
 
     found = table.select(F.col(f"{name}_id").alias("id"), "text").mapInPandas(
@@ -158,12 +163,17 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     small = items.count() <= BROADCAST_WINDOWS
     length = F.size(words(F.col("text")))
     short = [row[0] for row in benchmark.select(length.alias("n")).where(f"n > 0 and n < {WINDOW}").distinct().collect()]
-    match = F.struct("doc_at", "item_at", "doc_slots", "item_slots")
-    found = (windows_of(docs, "doc", [WINDOW, *short]).join(F.broadcast(items) if small else items, "window")
-             .groupBy("doc_id", "item_id")
-             .agg(F.countDistinct("item_at").alias("n"), F.collect_set(match).alias("matches")))
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("item_windows"))
     enough = lambda count: F.col(count) >= CONTAINED * F.col("item_windows")
+    shared = lambda docs, with_slots: (windows_of(docs, "doc", [WINDOW, *short], with_slots)
+                                       .join(F.broadcast(items) if small else items, "window").groupBy("doc_id", "item_id"))
+    # Slots are worked out only for documents that hold enough of an item's template.
+    path = scratch_path(spark, "template-matches")
+    (shared(docs, False).agg(F.countDistinct("item_at").alias("n")).join(sizes, "item_id").where(enough("n"))
+     .select("doc_id").distinct().write.parquet(path))
+    suspects = docs.join(spark.read.parquet(path), "doc_id")
+    match = F.struct("doc_at", "item_at", "doc_slots", "item_slots")
+    found = shared(suspects, True).agg(F.countDistinct("item_at").alias("n"), F.collect_set(match).alias("matches"))
     return (found.join(sizes, "item_id").where(enough("n")).drop("n")
             .select("doc_id", "item_id", "item_windows", "matches")
             .mapInPandas(check_slots, "doc_id long, item_id long, item_windows long, agreed long")
