@@ -459,3 +459,14 @@ REFERENCE_SQL["rank_with_degrees"] = (
     "WITH r AS (" + LINK_RANK_SQL + "),\ng AS (" + REFERENCE_SQL["graph_prepare"] + ")\n"
     "SELECT g.id, g.slot, g.out_degree, g.in_degree, r.rank FROM g JOIN r USING (id)"
 )
+
+REFERENCE_SQL["related_vertices"] = (
+    "WITH l AS (SELECT DISTINCT src, dst FROM link_edges WHERE src IS NOT NULL AND dst IS NOT NULL),\n"
+    "n AS (SELECT dst, count(*) AS linkers FROM l GROUP BY dst),\n"
+    "p AS (SELECT a.dst AS id, b.dst AS related, count(*) AS common FROM l a JOIN l b USING (src) "
+    "WHERE a.dst <> b.dst GROUP BY a.dst, b.dst HAVING count(*) > 1),\n"
+    "s AS (SELECT p.*, common / (x.linkers + y.linkers - common) AS similarity "
+    "FROM p JOIN n x ON x.dst = p.id JOIN n y ON y.dst = p.related)\n"
+    "SELECT id, row_number() OVER (PARTITION BY id ORDER BY similarity DESC, related)::INT AS place, "
+    "related, common, similarity FROM s QUALIFY place <= 10"
+)
