@@ -15,7 +15,7 @@ Groups of copies may be very large, so pairs are never listed within a group:
 3. In each bucket everyone is compared with one pivot, the document with the
    smallest share of shingles of its own.
 4. Only buckets that still hold several components compare across them, inside
-   tasks, in blocks of bounded size.
+   tasks, in blocks of bounded size: everyone with those outside the largest one.
 """
 
 from __future__ import annotations
@@ -139,15 +139,21 @@ def confirmed_links(docs: DataFrame, representatives: DataFrame, percent: int) -
 
     labelled = (members.select("id", "bucket").join(connected_components(links), "id", "left")
                 .withColumn("component", F.coalesce("component", "id")))
-    mixed_buckets = (labelled.groupBy("bucket")
-                     .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-                     .where("low != high")
-                     .select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    # Block i of a bucket meets block j in task (min, max), so every pair meets once.
-    spread = (labelled.join(mixed_buckets, "bucket").withColumn("block", block)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("id", "component", "bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
+    sizes = labelled.groupBy("bucket", "component").count()
+    mixed_buckets = (sizes.groupBy("bucket").agg(F.sum("count").alias("n"), F.max(F.struct("count", "component")).alias("main"))
+                     .where("n > main.count")
+                     .select("bucket", F.col("main.component").alias("main"), F.ceil(F.col("n") / BLOCK).cast("int").alias("rows"),
+                             F.ceil((F.col("n") - F.col("main.count")) / BLOCK).cast("int").alias("columns")))
+    # A link across components has an end outside the bucket's main one.  Task (i, j)
+    # compares block i of all members with block j of those outside, so one stray
+    # document in a large group costs one more pass over the group.
+    block = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    every = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
+    place = lambda i, j: F.struct(i.alias("i"), j.alias("j"))
+    here = F.transform(every("columns"), lambda j: place(block("rows"), j))
+    outside = F.when(F.col("component") != F.col("main"), F.transform(every("rows"), lambda i: place(i, block("columns"))))
+    places = F.array_distinct(F.concat(here, F.coalesce(outside, F.array().cast("array<struct<i:int,j:int>>"))))
+    spread = labelled.join(mixed_buckets, "bucket").select("id", "component", "bucket", F.inline(places))
     # Comparing takes time out of proportion to the bytes, so a fixed count of
     # partitions keeps Spark from merging small ones into a single task.
     tasks = 4 * default_partitions(docs.sparkSession)
