@@ -6,13 +6,17 @@ planned into partitions by size.  Filters on ``record_type``, ``record_id``,
 only a record's headers, and skips the rest of it unless the record is wanted.
 
 Each record is a gzip member whose header names the member's length, so that a
-skip is a seek.  Archives of other writers, which may lack it, are read through.
+skip is a seek.  Archives of other writers, which may lack it, are read through:
+compressed or not (``.warc.gz``, ``.warc``), with any number of records in a gzip
+member.  A record that is cut short is an error.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import json
 import re
 import struct
@@ -43,7 +47,8 @@ from linkscore.sources.tables import read_table
 SCHEMA = ("record_id string, record_type string, target_uri string, payload_digest string, "
           "refers_to string, payload_length long, payload binary")
 PARTITION_BYTES = 128 << 20
-FILE_BYTES = 1 << 30
+# One task reads a whole file.
+FILE_BYTES = PARTITION_BYTES
 HEAD_BYTES = 16 << 10
 BATCH_BYTES = 16 << 20
 MANIFEST = "_manifest.json"
@@ -156,7 +161,7 @@ class WarcReader(DataSourceReader):
             with store.open_input_stream(found[MANIFEST].path) as listed:
                 names = json.loads(listed.read())
         else:
-            names = [name for name in found if name.endswith(".warc.gz")]
+            names = [name for name in found if name.endswith((".warc.gz", ".warc"))]
         planned, size = [Files([])], 0
         for name in sorted(names):
             if size and size + found[name].size > PARTITION_BYTES:
@@ -182,49 +187,69 @@ class WarcReader(DataSourceReader):
     def records(self, store: pyarrow.fs.FileSystem, path: str) -> Iterator[dict]:
         with store.open_input_file(path) as source:
             at, end = 0, source.size()
-            while at < end:
-                source.seek(at)
-                head = source.read(HEAD_BYTES)
-                length = struct.unpack_from("<I", head, 16)[0] if head[3:4] == b"\x04" and head[12:14] == b"sl" else None
-                unpacker = zlib.decompressobj(31)
-                data = unpacker.decompress(head, HEAD_BYTES)
-                pending = unpacker.unconsumed_tail
-                while b"\r\n\r\n" not in data and not unpacker.eof:
-                    more = pending or source.read(HEAD_BYTES)
-                    if not more:
-                        raise ValueError(f"{path}: the record at {at} is cut short")
-                    data += unpacker.decompress(more, HEAD_BYTES)
-                    pending = unpacker.unconsumed_tail
-                fields = headers(data.partition(b"\r\n\r\n")[0])
-                row = {column: fields.get(name.lower()) for column, name in HEADERS.items()}
-                row["payload_digest"] = (row["payload_digest"] or "").removeprefix("sha1:") or None
-                skip = any(row[name] not in values for name, values in self.wanted.items())
-                if skip and length:
+            try:
+                while at < end:
+                    source.seek(at)
+                    start = source.read(HEAD_BYTES)
+                    if start[3:4] != b"\x04" or start[12:14] != b"sl":
+                        source.seek(at)
+                        yield from self.in_sequence(gzip.GzipFile(fileobj=source) if start[:2] == b"\x1f\x8b" else io.BufferedReader(source))
+                        return
+                    length = struct.unpack_from("<I", start, 16)[0]
+                    head, whole, _ = zlib.decompressobj(31).decompress(start, HEAD_BYTES).partition(b"\r\n\r\n")
+                    if not whole or self.wants(described(headers(head))):
+                        data = start[:length] + source.read(max(length - len(start), 0))
+                        yield from self.in_sequence(io.BytesIO(gzip.decompress(data)))
                     at += length
-                    continue
-                parts = [data]
-                while not unpacker.eof:
-                    more = pending or source.read(1 << 20)
-                    if not more:
-                        raise ValueError(f"{path}: the record at {at} is cut short")
-                    part = unpacker.decompress(more, 1 << 20)
-                    pending = unpacker.unconsumed_tail
-                    if not skip:
-                        parts.append(part)
-                at = source.tell() - len(unpacker.unused_data)
-                if not skip:
-                    yield row | self.content(b"".join(parts), fields, row["record_type"])
-
-    @staticmethod
-    def content(data: bytes, fields: dict[str, str], record_type: str | None) -> dict:
-        block = data.partition(b"\r\n\r\n")[2][:int(fields.get("content-length", 0))]
-        if not fields.get("content-type", "").startswith("application/http"):
-            return {"payload_length": len(block), "payload": block}
-        http, _, payload = block.partition(b"\r\n\r\n")
-        if record_type == "revisit":
-            length = headers(http).get("content-length")
-            return {"payload_length": int(length) if length else None, "payload": None}
-        return {"payload_length": len(payload), "payload": payload}
+            except EOFError as error:
+                raise ValueError(f"{path}: a record is cut short") from error
+            if at > end:
+                raise ValueError(f"{path}: a record is cut short")
+
+    def wants(self, row: dict) -> bool:
+        return all(row[name] in values for name, values in self.wanted.items())
+
+    def in_sequence(self, stream: io.BufferedIOBase) -> Iterator[dict]:
+        """The wanted records of a stream that holds one after the other."""
+        while line := stream.readline():
+            if not line.strip():
+                continue
+            if not line.startswith(b"WARC/"):
+                raise ValueError(f"expected a record, found {line[:40]!r}")
+            head = [line]
+            while (line := stream.readline()).strip():
+                head.append(line)
+            if not line:
+                raise EOFError
+            fields = headers(b"".join(head))
+            row, length = described(fields), int(fields.get("content-length", 0))
+            if self.wants(row):
+                block = stream.read(length)
+                whole = len(block) == length
+                row |= content(block, fields, row["record_type"])
+            else:
+                whole = not length or stream.seek(length - 1, io.SEEK_CUR) and len(stream.read(1)) == 1
+            if not whole:
+                raise EOFError
+            if self.wants(row):
+                yield row
+
+
+def described(fields: dict[str, str]) -> dict:
+    """The columns that a record's header fields give."""
+    row = {column: fields.get(name.lower()) for column, name in HEADERS.items()}
+    return row | {"payload_digest": (row["payload_digest"] or "").removeprefix("sha1:") or None}
+
+
+def content(block: bytes, fields: dict[str, str], record_type: str | None) -> dict:
+    """The payload of a record: its block without the HTTP headers, if it has any."""
+    if not fields.get("content-type", "").startswith("application/http"):
+        return {"payload_length": len(block), "payload": block}
+    http, _, payload = block.partition(b"\r\n\r\n")
+    if record_type == "revisit":
+        length = headers(http).get("content-length")
+        return {"payload_length": int(length) if length else None, "payload": None}
+    return {"payload_length": len(payload), "payload": payload}
 
 
 ARROW = pa.schema([(name, {"long": pa.int64(), "binary": pa.binary()}.get(kind, pa.string()))

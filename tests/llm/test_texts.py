@@ -1,10 +1,14 @@
 """Text operators against brute-force versions, on small rows made up for the tests."""
 
 import base64
+import gzip
 import hashlib
+import random
 import re
 from collections import Counter
 from dataclasses import replace
+from itertools import combinations
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -196,6 +200,56 @@ def test_archives_round_trip(spark):
     assert [r["record_id"] for r in read.where("record_type = 'revisit'").collect()] == ["urn:page:1"]
 
 
+def foreign_record(number, kind="response", length=None):
+    block = f"HTTP/1.1 200 OK\r\nServer: x\r\n\r\npage {number}\r\n\r\nWARC/1.0\r\n".encode() * 3
+    return (f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{number}>\r\nContent-Type: application/http;msgtype=response\r\n"
+            f"Content-Length: {length or len(block)}\r\n\r\n").encode() + block + b"\r\n\r\n"
+
+
+def test_archives_of_other_writers(spark):
+    """Several records in a gzip member, several members, and no compression."""
+    web_archives.register(spark)
+    path = Path(web_archives.scratch_path(spark, "foreign").removeprefix("file:"))
+    path.mkdir(parents=True)
+    (path / "a.warc.gz").write_bytes(gzip.compress(b"".join(map(foreign_record, range(5)))) + gzip.compress(foreign_record(5, "request")))
+    (path / "b.warc").write_bytes(b"".join(foreign_record(i, "request" if i % 2 else "response") for i in range(6, 10)))
+    (path / "c.warc.gz").write_bytes(web_archives.member(foreign_record(10)) + gzip.compress(foreign_record(11)))
+    read = spark.read.format("warc").load(str(path))
+    rows = {r["record_id"]: r["payload"] for r in read.collect()}
+    assert rows == {f"urn:{i}": foreign_record(i).split(b"\r\n\r\n", 2)[2][:-4] for i in range(12)}
+    assert {r["record_id"] for r in read.where("record_type = 'request'").select("record_id", "record_type").collect()} == {"urn:5", "urn:7", "urn:9"}
+
+
+@pytest.mark.parametrize("name, data", [
+    ("a.warc", foreign_record(1)[:-20]), ("a.warc", foreign_record(1, length=5_000)), ("a.warc", foreign_record(1)[:60]),
+    ("a.warc.gz", gzip.compress(foreign_record(1) * 2)[:-30]), ("a.warc.gz", web_archives.member(foreign_record(1))[:-30])])
+@pytest.mark.parametrize("wanted", [{}, {"record_type": {"request"}}])
+def test_cut_archives(tmp_path, name, data, wanted):
+    (tmp_path / name).write_bytes(data)
+    reader = web_archives.WarcReader(str(tmp_path))
+    reader.wanted = wanted
+    with pytest.raises(ValueError, match="cut short"):
+        [list(reader.read(part)) for part in reader.partitions()]
+
+
+def test_links_across_groups(spark, monkeypatch):
+    """Small blocks find the same groups as one comparison of everyone with everyone."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    draw, texts = random.Random(4), []
+    for group in range(6):
+        words = [f"w{group % 3}x{i}" for i in range(120)]
+        for i in range(group * 2, group * 2 + draw.randrange(5, 25)):
+            texts.append(" ".join(words[:i % 30] + [f"new{len(texts)}"] * (i % 3 > 0) + words[i % 30 + i % 4:]))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for i, j in combinations(range(len(texts)), 2):
+        if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]) and group[i] != group[j]:
+            low, high = sorted((group[i], group[j]))
+            group = [low if g == high else g for g in group]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(group))
+
+
 def test_mixture(spark, docs, empty):
     rows = [(i, "w " * 10, "big" if i < 1600 else f"s{i % 4}") for i in range(2000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
