@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkscore.operators import adjacency, degrees, matrix, quality, ranks, vertices
-from linkscore.plans import derived, jobs, related, scores, structure, topics
+from linkscore.plans import brokers, derived, jobs, related, scores, structure, topics
 from linkscore.plans.ranking import RankOptions, link_rank as rank_table, materialise
 from linkscore.session import default_partitions, scratch_path
 from linkscore.sources import edge_text, rank_text, tables
@@ -457,6 +457,11 @@ def related_vertices(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
     return related.related_vertices(spark, tables.edge_rows(spark, tables_dir), k)
 
 
+def betweenness_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many shortest link paths between others run through each vertex."""
+    return brokers.betweenness_scores(spark, tables.edge_rows(spark, tables_dir))
+
+
 def self_loops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return degrees.self_loops(tables.edges(spark, tables_dir))
 
