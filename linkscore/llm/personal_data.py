@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscore.llm.words import let, lower_ascii, words
+from linkscore.llm.words import chunked, let, lower_ascii, piece, running, words
 from linkscore.session import scratch_path
 from linkscore.sources.tables import read_table
 
@@ -70,16 +70,11 @@ def matched(text: Column, kind: str) -> Column:
     def place(found: Column) -> Column:
         # Text between matches and the matches themselves add up to positions.
         gaps = F.transform(F.split(text, pattern), lambda gap: F.length(gap))
-        pairs = F.slice(F.arrays_zip(gaps.alias("gap"), found.alias("value")), 1, F.size(found))
-        placed = F.aggregate(
-            pairs, F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans")),
-            lambda acc, pair: F.struct(
-                (acc["at"] + pair["gap"] + F.length(pair["value"])).alias("at"),
-                F.concat(acc["spans"], F.array(F.struct(
-                    F.lit(kind).alias("kind"), (acc["at"] + pair["gap"]).alias("start"),
-                    (acc["at"] + pair["gap"] + F.length(pair["value"])).alias("end"),
-                    pair["value"].alias("value")))).alias("spans")))
-        return F.filter(placed["spans"], lambda span: valid(kind, span["value"]))
+        return let(gaps, lambda gap: let(
+            running(F.transform(found, lambda value, i: gap[i] + F.length(value)), F.lit(0), lambda a, b: a + b),
+            lambda at: F.filter(F.transform(found, lambda value, i: F.struct(
+                F.lit(kind).alias("kind"), (at[i] + gap[i]).alias("start"), at[i + 1].alias("end"), value.alias("value"))),
+                lambda span: valid(kind, span["value"]))))
 
     none = F.array().cast(SPAN)
     spans = let(F.regexp_extract_all(text, F.lit(pattern), 0),
@@ -99,25 +94,23 @@ def blank_split(text: Column) -> Column:
 
 def placed_words(text: Column, kinds: Column) -> Column:
     """Spans of the words of ``text`` whose term is a key of the map ``kinds``."""
-    steps = F.aggregate(
-        blank_split(text),
-        F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans")),
-        lambda acc, word: F.struct(
-            (acc["at"] + F.length(word) + 1).alias("at"),
-            let(kinds[term(word)], lambda k: F.when(k.isNull(), acc["spans"]).otherwise(F.concat(acc["spans"], F.array(F.struct(
-                k.alias("kind"), acc["at"].alias("start"),
-                (acc["at"] + F.length(word)).alias("end"), word.alias("value")))))).alias("spans")))
-    return steps["spans"]
-
-
-def nearby_words(text: Column, span: Column) -> Column:
-    """The whole words within ``CONTEXT_CHARS`` of ``span``."""
+    def place(parts: Column) -> Column:
+        starts = running(F.transform(parts, lambda word: F.length(word) + 1), F.lit(0), lambda a, b: a + b)
+        return let(starts, lambda at: F.filter(F.transform(parts, lambda word, i: F.struct(
+            kinds[term(word)].alias("kind"), at[i].alias("start"), (at[i + 1] - 1).alias("end"), word.alias("value"))),
+            lambda span: span["kind"].isNotNull()))
+
+    return let(blank_split(text), place)
+
+
+def nearby_words(chunks: Column, length: Column, span: Column) -> Column:
+    """The whole words within ``CONTEXT_CHARS`` of ``span`` in a text of ``length`` characters."""
     # One character more than the window tells whether its outermost word is cut.
     begin = F.greatest(span["start"] - CONTEXT_CHARS - 1, F.lit(0))
-    before = blank_split(F.substring(text, begin + 1, span["start"] - begin))
-    after = blank_split(F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS + 1)))
+    before = blank_split(piece(chunks, begin, span["start"]))
+    after = blank_split(piece(chunks, span["end"], span["end"] + CONTEXT_CHARS + 1))
     cut_before = (begin > 0).cast("int")
-    cut_after = (F.length(text) > span["end"] + CONTEXT_CHARS).cast("int")
+    cut_after = (length > span["end"] + CONTEXT_CHARS).cast("int")
     # The innermost word may belong to the entity.
     inner = F.concat(let(before, lambda w: F.slice(w, 1 + cut_before, F.greatest(F.size(w) - 1 - cut_before, F.lit(0)))),
                      let(after, lambda w: F.slice(w, 2, F.greatest(F.size(w) - 1 - cut_after, F.lit(0)))))
@@ -183,9 +176,10 @@ def with_spans(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
     rows = rows.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    near = F.transform("spans", lambda span: F.struct(
+    text = F.struct(chunked(F.col("text")).alias("chunks"), F.length("text").alias("length"))
+    near = let(text, lambda whole: F.transform("spans", lambda span: F.struct(
         F.concat_ws(":", span["kind"], lower_ascii(span["value"])).alias("entity"),
-        nearby_words(F.col("text"), span).alias("words")))
+        nearby_words(whole["chunks"], whole["length"], span).alias("words"))))
     found = stored(rows.withColumn("spans", personal_spans(F.col("text")))
                    .select("row_key", "doc_id", "spans", near.alias("near")), "personal-data")
     terms = revealing_words(rows, found)
@@ -204,16 +198,16 @@ def masked(text: Column, spans: Column) -> Column:
     def tag(span: Column) -> Column:
         return F.when(span["kind"] == "removed", F.lit("")).otherwise(F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">")))
 
+    def joined(chunks: Column, ordered: Column, done: Column) -> Column:
+        # ``done`` tells how far the text is written before each span; a span that starts earlier overlaps another.
+        parts = F.transform(ordered, lambda s, i: F.when(s["start"] < done[i], F.lit("")).otherwise(
+            F.concat(piece(chunks, done[i], s["start"]), tag(s))))
+        return F.concat(F.array_join(parts, ""), piece(chunks, F.element_at(done, -1), F.length(text)))
+
     ordered = F.sort_array(F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    done = F.aggregate(
-        ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda acc, s: F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(s["start"] < acc["at"], acc["out"]).otherwise(F.concat(
-                acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), tag(s))).alias("out")))
-    return F.when(F.size(spans) == 0, text).otherwise(
-        let(done, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text)))))
+    return F.when(F.size(spans) == 0, text).otherwise(let(chunked(text), lambda chunks: let(ordered, lambda spans: let(
+        running(spans["end"], F.lit(0), lambda a, b: F.greatest(a, b)), lambda done: joined(chunks, spans, done)))))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:

@@ -289,3 +289,13 @@ def test_models_on_held_out_rows(spark, data_dir):
     scored = quality_model.quality(docs, labels.where(~hidden), sites).join(labels.where(hidden), "doc_id")
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
     assert scored.agg(F.avg((F.col("kept") == good).cast("double"))).first()[0] > 0.9
+
+
+def test_many_addresses_in_one_text(spark):
+    # 5,000 invented addresses, one of them beside a character outside the basic plane.
+    text = "\n".join(f"user{i}@site{i % 7}.example says hello there" for i in range(5000)) + " \U0001F600 last@site.example"
+    doc = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = personal_data.with_spans(doc).first()["spans"]
+    assert [(s["start"], s["end"]) for s in spans] == [m.span() for m in re.finditer(r"\S+@\S+", text)]
+    masked = doc.select(personal_data.masked(F.col("text"), personal_data.personal_spans(F.col("text")))).first()[0]
+    assert masked == re.sub(r"\S+@\S+", "<EMAIL>", text)
