@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkscore.operators import adjacency, degrees, matrix, quality, ranks, vertices
-from linkscore.plans import brokers, derived, jobs, related, scores, structure, topics
+from linkscore.plans import brokers, communities, derived, jobs, related, scores, structure, topics
 from linkscore.plans.ranking import RankOptions, link_rank as rank_table, materialise
 from linkscore.session import default_partitions, scratch_path
 from linkscore.sources import edge_text, rank_text, tables
@@ -452,6 +452,11 @@ def connecting_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return structure.connecting_links(spark, edges)
 
 
+def link_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The communities into which the links divide the graph."""
+    return communities.communities(spark, tables.edges(spark, tables_dir))
+
+
 def related_vertices(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` vertices that share most of their linking vertices with each one."""
     return related.related_vertices(spark, tables.edge_rows(spark, tables_dir), k)
