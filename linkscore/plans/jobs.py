@@ -7,11 +7,12 @@ to a caller-given path) and read back.
 
 from __future__ import annotations
 
-import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkscore.operators.blocks import side_by_side
 from linkscore.operators.degrees import vertex_degrees
 from linkscore.operators.vertices import (
     padding_slots,
@@ -30,6 +31,7 @@ from linkscore.plans.ranking import (
     rank_prepared,
     round_saved,
     stored_ranks,
+    uniform_start,
     vector_ranks,
     vector_start,
 )
@@ -143,34 +145,11 @@ def link_rank_edges(spark: SparkSession, edges: DataFrame,
 # Rounds: trajectory, leak report, convergence
 
 
-def _round_meta(spark: SparkSession, run_dir: str, rounds: int) -> list[dict]:
-    metas = spark.read.text([f"{run_dir}/round-{t:04d}.json" for t in range(1, rounds + 1)])
-    parsed = [json.loads(r[0]) for r in metas.collect()]
-    return sorted(parsed, key=lambda m: m["round"])
-
-
-def _trajectory(spark: SparkSession, graph: PreparedGraph, run_dir: str, rounds: int,
-                start: float, include_start: bool) -> DataFrame:
-    """``(id, round, rank)`` for every vertex and round from saved rounds."""
-    metas = _round_meta(spark, run_dir, rounds)
-    first = 0 if include_start else 1
-    c_in = [start] + [m["c_in"] for m in metas]
-    c_out = [start] + [m["c_out"] for m in metas]
-    saved = [
-        spark.read.parquet(m["path"]).select("id", F.lit(int(m["round"])).alias("round"), "p")
-        for m in metas
-    ]
-    p_all = saved[0]
-    for more in saved[1:]:
-        p_all = p_all.unionByName(more)
-    grid = graph.all_vertices().select(
-        "id", F.explode(F.sequence(F.lit(first), F.lit(rounds))).alias("round")
-    )
-    joined = grid.join(p_all, ["id", "round"], "left")
-    cin = F.element_at(F.array(*[F.lit(float(c)) for c in c_in]), F.col("round") + 1)
-    cout = F.element_at(F.array(*[F.lit(float(c)) for c in c_out]), F.col("round") + 1)
-    rank = F.when(F.col("p").isNull(), cout).otherwise(F.col("p") + cin)
-    return joined.select("id", F.col("round").cast("int").alias("round"), rank.alias("rank"))
+def _iterated(graph: PreparedGraph, options: RankOptions) -> list[RankVector]:
+    """The vectors after each round, from the uniform start on."""
+    vectors: list[RankVector] = []
+    iterate(graph, options, on_round=lambda _, vector: vectors.append(vector))
+    return vectors
 
 
 def rank_trajectory(spark: SparkSession, edges: DataFrame,
@@ -181,9 +160,9 @@ def rank_trajectory(spark: SparkSession, edges: DataFrame,
     try:
         if graph.edge_count == 0:
             return spark.createDataFrame([], "id long, round int, rank double")
-        run_dir = scratch_path(spark, "trajectory")
-        iterate(graph, options, run_dir=run_dir)
-        traj = _trajectory(spark, graph, run_dir, options.rounds, 1.0 / graph.n, False)
+        by_round = [vector_ranks(graph, vector).select("id", F.lit(vector.round_no).alias("round"), "rank")
+                    for vector in _iterated(graph, options)]
+        traj = reduce(DataFrame.unionByName, by_round)
         return materialise(spark, traj, "trajectory")
     finally:
         graph.release()
@@ -199,27 +178,21 @@ def leak_by_round(spark: SparkSession, edges: DataFrame,
         schema = "round int, mass double, leaked double, dead_end_mass double, delta_l1 double"
         if graph.edge_count == 0:
             return spark.createDataFrame([], schema)
-        run_dir = scratch_path(spark, "leak")
-        iterate(graph, options, run_dir=run_dir)
-        metas = _round_meta(spark, run_dir, options.rounds)
-        traj = _trajectory(spark, graph, run_dir, options.rounds, 1.0 / graph.n, True)
-        traj = traj.join(graph.vertices.select("id", "out_degree"), "id")
-        prev = traj.select(
-            "id", (F.col("round") + 1).alias("round"), F.col("rank").alias("prev_rank"), "out_degree"
-        )
-        pairs = traj.select("id", "round", "rank").join(prev, ["id", "round"], "inner")
-        per_round = pairs.groupBy("round").agg(
-            F.sum(F.when(F.col("out_degree") == 0, F.col("prev_rank")).otherwise(0.0))
-            .alias("dead_end_mass"),
-            F.sum(F.abs(F.col("rank") - F.col("prev_rank"))).alias("delta_l1"),
-        )
-        masses = spark.createDataFrame(
-            [(int(m["round"]), float(m["mass"])) for m in metas], "round int, mass double"
-        )
-        report = per_round.join(F.broadcast(masses), "round").select(
-            F.col("round").cast("int"), "mass", (F.lit(1.0) - F.col("mass")).alias("leaked"),
-            "dead_end_mass", "delta_l1",
-        )
+        before, reports = uniform_start(graph), []
+        for vector in _iterated(graph, options):
+            vectors = {"now": vector.values} if before.values is None else {"now": vector.values, "then": before.values}
+            pairs = side_by_side(graph.blocks.members, **vectors)
+            now = F.coalesce(F.col("now") + F.lit(vector.c_in), F.lit(vector.c_out))
+            then = F.lit(before.c_out)
+            if before.values is not None:
+                then = F.coalesce(F.col("then") + F.lit(before.c_in), then)
+            # Vertices without an out-edge have no factor.
+            reports.append(pairs.agg(F.sum(F.when(F.col("factor").isNull(), then).otherwise(0.0)).alias("dead_end_mass"),
+                                     F.sum(F.abs(now - then)).alias("delta_l1"))
+                           .select(F.lit(vector.round_no).alias("round"), F.lit(vector.mass).alias("mass"),
+                                   F.lit(1.0 - vector.mass).alias("leaked"), "dead_end_mass", "delta_l1"))
+            before = vector
+        report = reduce(DataFrame.unionByName, reports)
         return materialise(spark, report, "leak")
     finally:
         graph.release()
@@ -236,15 +209,12 @@ def converged(tolerance: float, beta: float):
     limit = tolerance * (1 - beta) / beta / 10.0
 
     def rule(prev: RankVector, cur: RankVector) -> bool:
-        if prev.p is None:
+        if prev.values is None:
             return False
-        a = cur.p.select("id", F.col("p").alias("a"))
-        b = prev.p.select("id", F.col("p").alias("b"))
-        joined = a.join(b, "id", "full")
-        r_cur = F.when(F.col("a").isNull(), F.lit(cur.c_out)).otherwise(F.col("a") + F.lit(cur.c_in))
-        r_prev = F.when(F.col("b").isNull(), F.lit(prev.c_out)).otherwise(
-            F.col("b") + F.lit(prev.c_in)
-        )
+        joined = cur.values.withColumnRenamed("values", "a").join(prev.values.withColumnRenamed("values", "b"), "block")
+        joined = joined.select(F.inline(F.arrays_zip("a", "b")))
+        r_cur = F.coalesce(F.col("a") + F.lit(cur.c_in), F.lit(cur.c_out))
+        r_prev = F.coalesce(F.col("b") + F.lit(prev.c_in), F.lit(prev.c_out))
         change = joined.agg(F.max(F.abs(r_cur - r_prev) / r_cur).alias("m")).first()["m"]
         change = 0.0 if change is None else float(change)
         if cur.c_out > 0:

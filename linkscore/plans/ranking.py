@@ -20,19 +20,19 @@ Execution shape
   into salt buckets (:mod:`linkscore.operators.skew`), so no task holds more
   than a bounded share of the edges.
 * After round one every vector has the form ``r(v) = p(v) + c_in`` for the
-  vertices ``v`` of a sparse table ``p`` and ``r(v) = c_out`` for all other
-  vertices.  A round therefore ships only ``p`` (one row per linked vertex,
-  replicated per salt bucket of hot sources) to the cached matrix, left-joins
-  it without moving the matrix, sums by destination with map-side partial
-  aggregation and writes the new ``p``.  The scalars are literals.
-* Each round's ``p`` is written as Parquet under the shared checkpoint
-  folder, which cuts the lineage (the plan does not grow with the rounds),
-  survives executor loss and serves as the saved vector from which a stopped
-  run resumes.  The round's mass ``S`` is read from an ``Observation`` of that
-  same write, so a round costs one job.
+  linked vertices ``v`` and ``r(v) = c_out`` for all others.  The first round
+  packs the links into blocks (:mod:`linkscore.operators.blocks`); from then on
+  a round moves one plain number per vertex and per sum, never an id.
+* Each round's ``p`` is written as Parquet, packed by block, under the shared
+  checkpoint folder, which cuts the lineage (the plan does not grow with the
+  rounds), survives executor loss and serves as the saved vector from which a
+  stopped run resumes.  The round's mass ``S`` is read from an ``Observation``
+  of that same write, so a round costs one job.
 * Several independent graphs (for example one per input file) are ranked
   together by putting their key in ``groups``; ``N``, ``S`` and the scalars
-  are then small per-group tables instead of literals.
+  are then small per-group tables instead of literals.  Their rounds ship ``p``
+  row by row (replicated per salt bucket of hot sources) to the cached matrix,
+  left-join it without moving the matrix and sum by destination.
 """
 
 from __future__ import annotations
@@ -48,6 +48,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkscore.functions.weights import PRECISIONS, degree_weights
+from linkscore.operators.blocks import LinkBlocks, side_by_side
 from linkscore.operators.skew import (
     MIN_HOT_ROWS,
     SALT,
@@ -109,11 +110,22 @@ class PreparedGraph:
     precision: str = "float32"
     keys: tuple[str, ...] = ()  # partitioning and join keys of the matrix
     _cached: list[DataFrame] = field(default_factory=list)
+    _blocks: LinkBlocks | None = None
 
     @property
     def grouped(self) -> bool:
         return bool(self.groups)
 
+    @property
+    def blocks(self) -> LinkBlocks:
+        """The links of a single graph, packed when a round first needs them."""
+        if self._blocks is None:
+            weights = degree_weights(self.vertices.where("out_degree > 0"), "out_degree", self.precision)
+            factors = self.vertices.join(F.broadcast(weights), "out_degree", "left")
+            self._blocks = LinkBlocks.of(self.matrix.select("src", "dst"), factors.select("id", F.col("weight").alias("factor")),
+                                         self.edge_count)
+        return self._blocks
+
     def all_vertices(self) -> DataFrame:
         """Every vertex id, padding included: ``(groups..., id)``."""
         ids = self.vertices.select(*self.groups, "id")
@@ -125,6 +137,8 @@ class PreparedGraph:
         for df in self._cached:
             df.unpersist()
         self._cached.clear()
+        if self._blocks is not None:
+            self._blocks.release()
 
 
 def prepare_graph(
@@ -249,6 +263,7 @@ def prepare_graph(
 class RankVector:
     """``r(v) = p(v) + c_in`` for ids in ``p``, ``c_out`` for all others.
 
+    ``values`` holds ``p`` as the blocks of the graph that made it have it.
     For grouped graphs ``scalars`` is a table ``(groups..., n, c_in, c_out,
     mass)``; for a single graph the scalars are plain floats.
     """
@@ -260,6 +275,7 @@ class RankVector:
     mass: float | None = None
     scalars: DataFrame | None = None
     path: str | None = None
+    values: DataFrame | None = None  # block, values
 
 
 def _empty_p(graph: PreparedGraph) -> DataFrame:
@@ -304,6 +320,12 @@ def vector_start(graph: PreparedGraph, ranks: DataFrame, round_no: int = 0) -> R
 
 def vector_ranks(graph: PreparedGraph, vec: RankVector) -> DataFrame:
     """All vertices with their rank: ``(groups..., id, rank)``."""
+    if vec.values is not None:
+        ranks = side_by_side(graph.blocks.members, p=vec.values).select(
+            "id", F.coalesce(F.col("p") + F.lit(vec.c_in), F.lit(vec.c_out)).alias("rank"))
+        if graph.padding is not None:
+            ranks = ranks.unionByName(graph.padding.select("id", F.lit(vec.c_out).alias("rank")))
+        return ranks
     ids = graph.all_vertices()
     if vec.p is None:
         joined = ids.withColumn("p", F.lit(None).cast("double"))
@@ -329,8 +351,8 @@ def _maybe_broadcast(graph: PreparedGraph, small: DataFrame) -> DataFrame:
 # One round
 
 
-def _round_product(graph: PreparedGraph, vec: RankVector, options: RankOptions) -> DataFrame:
-    """``(groups..., id, p)`` of the next round for the linked vertices."""
+def _grouped_product(graph: PreparedGraph, vec: RankVector, options: RankOptions) -> DataFrame:
+    """``(groups..., id, p)`` of the next round for the linked vertices of several graphs."""
     g = list(graph.groups)
     matrix = graph.matrix
     if vec.p is None:
@@ -343,24 +365,24 @@ def _round_product(graph: PreparedGraph, vec: RankVector, options: RankOptions)
             shipped = shipped.drop(SALT)
         shipped = shipped.repartition(graph.partitions, *graph.keys)
         joined = matrix.join(shipped.hint("shuffle_hash"), list(graph.keys), "left")
-    if graph.grouped:
-        joined = joined.join(_maybe_broadcast(graph, vec.scalars.select(*g, "c_in", "c_out")),
-                             g, "left")
-        r_src = F.when(F.col("p").isNull(), F.col("c_out")).otherwise(F.col("p") + F.col("c_in"))
-    else:
-        r_src = F.when(F.col("p").isNull(), F.lit(vec.c_out)).otherwise(
-            F.col("p") + F.lit(vec.c_in)
-        )
+    joined = joined.join(_maybe_broadcast(graph, vec.scalars.select(*g, "c_in", "c_out")), g, "left")
+    r_src = F.when(F.col("p").isNull(), F.col("c_out")).otherwise(F.col("p") + F.col("c_in"))
     x = joined.groupBy(*g, F.col("dst").alias("id")).agg(
         F.sum(r_src * F.col("weight")).alias("x")
     )
     beta = float(options.beta)
-    if graph.grouped:
-        x = x.join(_maybe_broadcast(graph, graph.sizes), g, "inner")
-        teleport = F.lit(1 - beta) / F.col("n")
-        return x.select(*g, "id", (F.lit(beta) * F.col("x") + teleport).alias("p"))
-    teleport = (1 - beta) / graph.n
-    return x.select("id", (F.lit(beta) * F.col("x") + F.lit(teleport)).alias("p"))
+    x = x.join(_maybe_broadcast(graph, graph.sizes), g, "inner")
+    teleport = F.lit(1 - beta) / F.col("n")
+    return x.select(*g, "id", (F.lit(beta) * F.col("x") + teleport).alias("p"))
+
+
+def _round_product(graph: PreparedGraph, vec: RankVector, options: RankOptions) -> DataFrame:
+    """``(block, values, total, reached)`` of the next round: ``p`` by block, its sum and its rows."""
+    before = vec.values
+    if before is None and vec.p is not None:
+        before = graph.blocks.packed(vec.p, F.col("p"))
+    beta = float(options.beta)
+    return graph.blocks.carried(before, vec.c_in, vec.c_out, beta, (1 - beta) / graph.n)
 
 
 def _next_scalars_single(graph: PreparedGraph, mass_linked: float, linked: int,
@@ -406,30 +428,43 @@ def rank_round(graph: PreparedGraph, vec: RankVector, options: RankOptions,
     # Each attempt writes its own folder; only the commit marker written after
     # the vector is complete names it, so a crashed attempt is never read.
     p_path = f"{run_dir}/round-{t:04d}-{uuid.uuid4().hex[:12]}"
-    product = _round_product(graph, vec, options)
-    schema = product.schema
     if graph.grouped:
+        product = _grouped_product(graph, vec, options)
+        schema = product.schema
         product.write.mode("errorifexists").parquet(p_path)
         p_written = spark.read.schema(schema).parquet(p_path)
         # The per-graph mass and scalars stay a lazy aggregate over the saved
         # vector; the next round's job computes them alongside its own work.
         scalars = _next_scalars_grouped(graph, p_written, options)
         return RankVector(t, p_written, scalars=scalars, path=p_path)
+    product = _round_product(graph, vec, options)
     obs = Observation(f"round_{t}")
-    observed = product.observe(obs, F.sum("p").alias("mass"), F.count("*").alias("linked"))
-    observed.write.mode("errorifexists").parquet(p_path)
+    observed = product.observe(obs, F.sum("total").alias("mass"), F.sum("reached").alias("linked"))
+    observed.select("block", "values").write.mode("errorifexists").parquet(p_path)
     metrics = obs.get
     mass_linked = float(metrics.get("mass") or 0.0)
     linked = int(metrics.get("linked") or 0)
     mass, c_in, c_out = _next_scalars_single(graph, mass_linked, linked, options)
-    write_marker(
-        spark,
-        f"{run_dir}/round-{t:04d}.json",
-        json.dumps({"round": t, "mass": mass, "c_in": c_in, "c_out": c_out, "linked": linked,
-                    "path": p_path}),
+    info = {"round": t, "mass": mass, "c_in": c_in, "c_out": c_out, "linked": linked, "path": p_path,
+            "members": graph.blocks.members_path}
+    write_marker(spark, f"{run_dir}/round-{t:04d}.json", json.dumps(info))
+    vector = saved_vector(spark, info)
+    vector.values = spark.read.schema("block int, values array<double>").parquet(p_path)
+    return vector
+
+
+def saved_vector(spark: SparkSession, info: dict) -> RankVector:
+    """The vector that the commit marker ``info`` of a single graph's round describes."""
+    values = spark.read.schema("block int, values array<double>").parquet(info["path"])
+    members = spark.read.schema("block int, ids array<bigint>, factors array<double>").parquet(info["members"])
+    return RankVector(
+        int(info["round"]),
+        side_by_side(members, p=values).where(F.col("p").isNotNull()).select("id", "p"),
+        c_in=float(info["c_in"]),
+        c_out=float(info["c_out"]),
+        mass=float(info["mass"]),
+        path=info["path"],
     )
-    return RankVector(t, spark.read.schema(schema).parquet(p_path), c_in=c_in, c_out=c_out,
-                      mass=mass, path=p_path)
 
 
 def iterate(
@@ -466,15 +501,7 @@ def iterate(
 def load_round(spark: SparkSession, run_dir: str, round_no: int) -> RankVector:
     """Reload a saved round of a single-graph run."""
     meta = spark.read.text(f"{run_dir}/round-{round_no:04d}.json").first()[0]
-    info = json.loads(meta)
-    return RankVector(
-        round_no,
-        spark.read.parquet(info["path"]),
-        c_in=float(info["c_in"]),
-        c_out=float(info["c_out"]),
-        mass=float(info["mass"]),
-        path=info["path"],
-    )
+    return saved_vector(spark, json.loads(meta))
 
 
 def round_saved(spark: SparkSession, run_dir: str, round_no: int) -> bool:
