@@ -48,6 +48,15 @@ def test_tolerance_reaches_the_fixed_point(spark):
     assert sum(r["rank"] for r in result) == pytest.approx(1.0, abs=1e-12)
 
 
+def test_closed_groups_do_not_slow_the_fixed_point(spark):
+    # Pairs that link only to each other and a vertex that links only to itself, fed from outside.
+    pairs = [(1, 2), (2, 1), (3, 3), (4, 5), (5, 4), (6, 1), (6, 3), (7, 6), (7, 5), (8, 7)]
+    result = jobs.link_rank_tolerance(spark, edges_df(spark, pairs)).collect()
+    fixed = model.rank(pairs, rounds=400)
+    assert all(abs(r["rank"] - fixed[r["id"]]) <= 1e-9 * fixed[r["id"]] for r in result)
+    assert max(r["rounds"] for r in result) <= 40
+
+
 def test_warm_start_reaches_the_same_fixed_point(spark):
     edges = edges_df(spark, PAIRS)
     # A previous vector that knows only some of the vertices, at another scale.
