@@ -144,6 +144,17 @@ def link_rank_edges(spark: SparkSession, edges: DataFrame,
         graph.release()
 
 
+def ranks_by_teleport(spark: SparkSession, edges: DataFrame, rounds: int = TOTAL_ROUNDS) -> DataFrame:
+    """``(id, rank_linked, rank_uniform)``: the ranks under both teleport rules, from one prepared graph."""
+    graph = prepare_graph(spark, _endpoints_present(edges), dedupe=False)
+    try:
+        linked, uniform = (stored_ranks(graph, RankOptions(rounds=rounds, teleport=rule)).withColumnRenamed("rank", f"rank_{rule}")
+                           for rule in ("linked", "uniform"))
+        return linked.join(uniform, "id")
+    finally:
+        graph.release()
+
+
 # ---------------------------------------------------------------------------
 # Rounds: trajectory, leak report, convergence
 

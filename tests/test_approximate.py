@@ -67,3 +67,13 @@ def test_warm_start_reaches_the_same_fixed_point(spark):
     fixed = model.rank(PAIRS, rounds=400)
     for r in result:
         assert abs(r["rank"] - fixed[r["id"]]) <= 1e-9 * fixed[r["id"]]
+
+
+def test_both_teleport_rules_share_one_graph(spark, monkeypatch):
+    prepared, prepare = [], jobs.prepare_graph
+    monkeypatch.setattr(jobs, "prepare_graph", lambda *args, **options: prepared.append(prepare(*args, **options)) or prepared[-1])
+    found = {r["id"]: r for r in jobs.ranks_by_teleport(spark, edges_df(spark, PAIRS), rounds=2).collect()}
+    assert len(prepared) == 1
+    for rule in ("linked", "uniform"):
+        expected = model.rank(PAIRS, rounds=2, teleport=rule)
+        assert {i: r[f"rank_{rule}"] for i, r in found.items()} == pytest.approx(expected, rel=1e-9)
