@@ -43,6 +43,17 @@ def test_round_plan(spark):
         graph.release()
 
 
+def test_only_packed_links_stay_cached(spark):
+    graph = prepare_graph(spark, tables.edges(spark, tables_dir("sf0.001")), dedupe=False)
+    try:
+        assert graph.matrix is None and graph.links.storageLevel.useMemory
+        iterate(graph, RankOptions(rounds=1))
+        assert not graph.links.storageLevel.useMemory
+        assert graph.blocks.pieces.storageLevel.useMemory
+    finally:
+        graph.release()
+
+
 def test_filters_reach_the_scan(spark):
     df = tables.edge_rows(spark, tables_dir("sf0.001"))
     plan = _plan(df)
